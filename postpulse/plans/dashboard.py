@@ -19,7 +19,8 @@ from postpulse.functions import text as T
 from postpulse.operators.dedup import collapse_copies
 from postpulse.operators.words import term_frequencies as count_terms
 from postpulse.operators.words import top_k
-from postpulse.plans.extraction import label_counts
+from postpulse.plans import sqlparts as q
+from postpulse.plans.extraction import label_counts, top_words_sql
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
 from postpulse.sources.schemas import METRIC_COUNT_COLUMNS, POLL_METRICS
@@ -190,3 +191,99 @@ def metrics_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     for batch in row_id_batches(tables.poll_metrics(spark, tables_dir)):
         append_metrics(batch, path)
     return read_metrics_table(spark, path)
+
+
+# Reference SQL (DuckDB).
+
+_TICKER_COUNTS = f"""
+c AS (SELECT ticker, count(*)::BIGINT AS mentions
+      FROM (SELECT unnest({q.tickers('post_text')}) AS ticker FROM poll_metrics) GROUP BY ticker)
+"""
+
+HEADLINE_TOTALS_SQL = """
+SELECT coalesce(sum(urls_shared), 0)::BIGINT AS urls_referenced,
+       coalesce(sum(referenced_posts), 0)::BIGINT AS posts_referenced,
+       coalesce(sum(mentioned_users), 0)::BIGINT AS users_mentioned,
+       (coalesce(sum(urls_shared), 0) + coalesce(sum(referenced_posts), 0) + coalesce(sum(mentioned_users), 0))::BIGINT
+         AS total_reactions
+FROM poll_metrics HAVING count(*) > 0
+"""
+
+FANOUT_HEADLINE_TOTALS_SQL = f"""
+WITH w AS (SELECT *, {q.fanout('post_text')} AS w FROM poll_metrics)
+SELECT coalesce(sum(urls_shared * w), 0)::BIGINT AS urls_referenced,
+       coalesce(sum(referenced_posts * w), 0)::BIGINT AS posts_referenced,
+       coalesce(sum(mentioned_users * w), 0)::BIGINT AS users_mentioned,
+       (coalesce(sum(urls_shared * w), 0) + coalesce(sum(referenced_posts * w), 0)
+        + coalesce(sum(mentioned_users * w), 0))::BIGINT AS total_reactions
+FROM w HAVING count(*) > 0
+"""
+
+STORED_KEYWORD_TOTALS_SQL = """
+SELECT coalesce(sum(nvidia_count), 0)::BIGINT AS nvidia_count, coalesce(sum(aapl_count), 0)::BIGINT AS aapl_count,
+       coalesce(sum(elon_count), 0)::BIGINT AS elon_count
+FROM poll_metrics HAVING count(*) > 0
+"""
+
+RANKED_TICKERS_SQL = "WITH" + _TICKER_COUNTS + """
+SELECT ticker, mentions, row_number() OVER (ORDER BY mentions DESC, ticker)::INTEGER AS rank FROM c
+"""
+
+TOP_TICKER_SQL = "WITH" + _TICKER_COUNTS + """
+, top AS (SELECT ticker, mentions FROM c ORDER BY mentions DESC, ticker LIMIT 1)
+SELECT coalesce((SELECT ticker FROM top), 'No data') AS ticker, coalesce((SELECT mentions FROM top), 0)::BIGINT AS mentions
+"""
+
+DASHBOARD_HEADLINE_SQL = "WITH" + _TICKER_COUNTS + """
+, top AS (SELECT ticker FROM c ORDER BY mentions DESC, ticker LIMIT 1)
+SELECT coalesce(sum(urls_shared), 0)::BIGINT AS urls_referenced,
+       coalesce(sum(referenced_posts), 0)::BIGINT AS posts_referenced,
+       coalesce(sum(mentioned_users), 0)::BIGINT AS users_mentioned,
+       (coalesce(sum(urls_shared), 0) + coalesce(sum(referenced_posts), 0) + coalesce(sum(mentioned_users), 0))::BIGINT
+         AS total_reactions,
+       coalesce((SELECT ticker FROM top), 'No data') AS most_mentioned_stock
+FROM poll_metrics HAVING count(*) > 0
+"""
+
+ROW_SENTIMENT_SQL = f"SELECT row_id, {q.sentiment('post_text')} AS sentiment FROM poll_metrics"
+
+SENTIMENT_COUNTS_SQL = f"""
+SELECT {q.sentiment('post_text')} AS sentiment, count(*)::BIGINT AS row_count FROM poll_metrics GROUP BY 1
+"""
+
+FANOUT_SENTIMENT_COUNTS_SQL = f"""
+SELECT {q.sentiment('post_text')} AS sentiment, sum({q.fanout('post_text')})::BIGINT AS row_count
+FROM poll_metrics GROUP BY 1
+"""
+
+TOKEN_POSITIONS_SQL = f"""
+WITH r AS (SELECT row_id, {q.tokens('post_text')} AS t FROM poll_metrics),
+x AS (SELECT row_id, t, unnest(generate_series(1, len(t))) AS position FROM r WHERE len(t) > 0)
+SELECT row_id, position::INTEGER AS position, t[position] AS token FROM x
+"""
+
+TERM_FREQUENCIES_SQL = f"""
+SELECT word, count(*)::BIGINT AS frequency
+FROM (SELECT unnest({q.tokens('post_text')}) AS word FROM poll_metrics)
+WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY word
+"""
+
+TOP_WORDS_SQL = top_words_sql("poll_metrics", "post_text")
+
+FANOUT_TOP_WORDS_SQL = top_words_sql("poll_metrics", "post_text", weight=q.fanout("post_text"))
+
+DISTINCT_METRICS_ROWS_SQL = """
+WITH r AS (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY mentioned_users, referenced_posts,
+             urls_shared, nvidia_count, aapl_count, elon_count, post_text) AS copies
+           FROM poll_metrics
+           WINDOW w AS (PARTITION BY mentioned_users, referenced_posts, urls_shared, nvidia_count, aapl_count,
+                        elon_count, post_text ORDER BY row_id))
+SELECT row_id, mentioned_users, referenced_posts, urls_shared, nvidia_count, aapl_count, elon_count, post_text,
+       copies::BIGINT AS copies
+FROM r WHERE rn = 1
+"""
+
+METRICS_TABLE_SQL = """
+SELECT row_id, mentioned_users, referenced_posts, urls_shared, nvidia_count, aapl_count, elon_count, post_text
+FROM poll_metrics
+"""

@@ -208,3 +208,60 @@ def community_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
             "last_created",
         )
     )
+
+
+# Reference SQL (DuckDB) for the jobs above whose result is fully determined.
+
+COMMUNITY_FEED_SQL = """
+SELECT fetch_seq, post_id, title, created_utc, selftext AS text
+FROM feed_posts WHERE lower(community) = 'wallstreetbets'
+"""
+
+FIRST_LANDINGS_SQL = """
+WITH f AS (SELECT *, count(*) OVER (PARTITION BY post_id) AS landings,
+                  row_number() OVER (PARTITION BY post_id ORDER BY fetch_seq) AS rn
+           FROM feed_posts)
+SELECT post_id, fetch_seq, community, title, created_utc, selftext, fetched_at, landings::BIGINT AS landings
+FROM f WHERE rn = 1
+"""
+
+NORMALIZED_TIME_SQL = """
+SELECT fetch_seq, trunc(created_utc)::BIGINT AS created_utc,
+       strftime(to_timestamp(trunc(created_utc)::BIGINT) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS created_date
+FROM feed_posts
+"""
+
+EDITED_POSTS_SQL = """
+WITH f AS (SELECT post_id, selftext,
+             first_value(selftext) OVER w AS first_text, last_value(selftext) OVER w AS last_text
+           FROM feed_posts
+           WINDOW w AS (PARTITION BY post_id ORDER BY fetch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT post_id, count(*)::BIGINT AS landings,
+       (count(DISTINCT selftext) + max(CASE WHEN selftext IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions,
+       min(first_text) AS first_text, min(last_text) AS last_text
+FROM f GROUP BY post_id
+HAVING count(DISTINCT selftext) + max(CASE WHEN selftext IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+LATEST_POSTS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetch_seq DESC) AS rn,
+                  min(fetched_at) OVER (PARTITION BY post_id) AS first_fetched_at
+           FROM feed_posts)
+SELECT post_id, fetch_seq, community, title, created_utc, selftext, fetched_at, first_fetched_at FROM f WHERE rn = 1
+"""
+
+COMMUNITY_ACTIVITY_SQL = """
+SELECT lower(community) AS community, count(DISTINCT post_id)::BIGINT AS posts, count(*)::BIGINT AS landings,
+       (count(*) - count(DISTINCT post_id))::BIGINT AS repeat_landings,
+       min(created_utc) AS first_created, max(created_utc) AS last_created
+FROM feed_posts GROUP BY lower(community)
+"""
+
+STREAM_FIRST_LANDINGS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetch_seq) AS rn FROM feed_posts)
+SELECT post_id, fetch_seq, community, title, created_utc, selftext FROM f WHERE rn = 1
+"""
+
+JSON_ROUNDTRIP_SQL = """
+SELECT fetch_seq, title, created_utc, selftext AS text FROM feed_posts
+"""

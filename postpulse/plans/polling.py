@@ -20,6 +20,7 @@ from postpulse.functions import text as T
 from postpulse.functions.patterns import INITIAL_MARK
 from postpulse.operators.metrics import distinct_entities, group_metrics, joined_text
 from postpulse.operators.polls import KEPT, LATE, TIE, assign_polls, poll_marks, replay_mark
+from postpulse.plans import sqlparts as q
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
 
@@ -231,3 +232,86 @@ def approx_batch_metrics(spark: SparkSession, tables_dir: str, lg_k: int = APPRO
         est("community", "referenced_posts"),
         est("url", "urls_shared"),
     )
+
+
+# Reference SQL (DuckDB).  ``q.ASSIGNED`` matches rows to polls with an ASOF
+# join; ``q.MARKS`` replays the high-water mark as a running maximum.
+
+POLL_ASSIGNMENT_SQL = "WITH" + q.ASSIGNED + """
+SELECT write_id, landed_at, created_date, poll_id, polled_at FROM a
+"""
+
+POLL_PROGRESS_SQL = "WITH" + q.ASSIGNED + """
+SELECT poll_id, polled_at, count(*)::BIGINT AS posts, max(created_date) AS max_created_date
+FROM a WHERE poll_id IS NOT NULL GROUP BY poll_id, polled_at
+"""
+
+POLL_TEXT_SQL = "WITH" + q.ASSIGNED + """
+SELECT poll_id, string_agg(coalesce(text, ''), ' '
+         ORDER BY landed_at, write_id, created_utc NULLS FIRST, coalesce(text, '')) AS post_text
+FROM a WHERE poll_id IS NOT NULL GROUP BY poll_id
+"""
+
+POLL_METRICS_SQL = "WITH" + q.ASSIGNED + ", s AS (SELECT * FROM a WHERE poll_id IS NOT NULL)," + q.entity_counts("s", "poll_id") + f"""
+, base AS (SELECT poll_id, count(*)::BIGINT AS posts, {q.keyword_sums('text')} FROM s GROUP BY poll_id)
+SELECT base.poll_id, posts, coalesce(ue.n, 0)::BIGINT AS mentioned_users, coalesce(ce.n, 0)::BIGINT AS referenced_posts,
+       coalesce(le.n, 0)::BIGINT AS urls_shared, nvidia_count, aapl_count, elon_count
+FROM base LEFT JOIN ue USING (poll_id) LEFT JOIN ce USING (poll_id) LEFT JOIN le USING (poll_id)
+"""
+
+MARK_FATES_SQL = "WITH" + q.ASSIGNED + "," + q.MARKS + """
+SELECT a.write_id, a.landed_at, a.created_date, a.poll_id, m.mark,
+       CASE WHEN a.poll_id IS NULL THEN 'unseen' WHEN a.created_date > m.mark THEN 'kept'
+            WHEN a.created_date = m.mark THEN 'tie' ELSE 'late' END AS fate
+FROM a LEFT JOIN m USING (poll_id)
+"""
+
+MARK_LOSSES_SQL = "WITH" + q.ASSIGNED + "," + q.MARKS + """
+SELECT a.poll_id,
+       count(*) FILTER (WHERE a.created_date > m.mark)::BIGINT AS kept,
+       count(*) FILTER (WHERE a.created_date = m.mark)::BIGINT AS ties,
+       count(*) FILTER (WHERE a.created_date IS NULL OR a.created_date < m.mark)::BIGINT AS late,
+       max(m.mark_after) AS mark_after
+FROM a JOIN m USING (poll_id) GROUP BY a.poll_id
+"""
+
+MARK_METRICS_SQL = "WITH" + q.ASSIGNED + "," + q.MARKS + """
+, s AS (SELECT a.* FROM a JOIN m USING (poll_id) WHERE a.created_date > m.mark),""" + q.entity_counts("s", "poll_id") + f"""
+, base AS (SELECT poll_id, polled_at, max(created_date) AS max_created_date, count(*)::BIGINT AS posts,
+                  {q.keyword_sums('text')} FROM s GROUP BY poll_id, polled_at)
+SELECT base.poll_id, polled_at, max_created_date, posts, coalesce(ue.n, 0)::BIGINT AS mentioned_users,
+       coalesce(ce.n, 0)::BIGINT AS referenced_posts, coalesce(le.n, 0)::BIGINT AS urls_shared,
+       nvidia_count, aapl_count, elon_count
+FROM base LEFT JOIN ue USING (poll_id) LEFT JOIN ce USING (poll_id) LEFT JOIN le USING (poll_id)
+"""
+
+STREAM_MARK_METRICS_SQL = "WITH mm AS (" + MARK_METRICS_SQL + """)
+SELECT poll_id, max_created_date, posts, mentioned_users, referenced_posts, urls_shared FROM mm
+"""
+
+DISTINCT_ENTITY_TOTALS_SQL = "WITH" + q.ASSIGNED + f"""
+, s AS (SELECT * FROM a WHERE poll_id IS NOT NULL),
+e AS (SELECT DISTINCT poll_id, 'user' AS kind, unnest({q.users('text')}) AS value FROM s
+      UNION SELECT DISTINCT poll_id, 'community', unnest({q.communities('text')}) FROM s
+      UNION SELECT DISTINCT poll_id, 'url', unnest({q.urls('text')}) FROM s),
+k AS (SELECT * FROM (VALUES ('user'), ('community'), ('url')) t(kind)),
+g AS (SELECT kind, count(DISTINCT value)::BIGINT AS global_distinct, count(*)::BIGINT AS summed_per_poll
+      FROM e GROUP BY kind)
+SELECT k.kind, coalesce(global_distinct, 0)::BIGINT AS global_distinct, coalesce(summed_per_poll, 0)::BIGINT AS summed_per_poll
+FROM k LEFT JOIN g USING (kind)
+"""
+
+POLL_TICKER_MENTIONS_SQL = "WITH" + q.ASSIGNED + f"""
+SELECT poll_id, ticker, count(*)::BIGINT AS mentions
+FROM (SELECT poll_id, unnest({q.tickers('text')}) AS ticker FROM a WHERE poll_id IS NOT NULL)
+GROUP BY poll_id, ticker
+"""
+
+UPSERTED_DELIVERIES_SQL = "WITH" + q.ASSIGNED + ", s AS (SELECT * FROM a WHERE poll_id IS NOT NULL)," + q.entity_counts("s", "poll_id") + """
+, base AS (SELECT poll_id, count(*)::BIGINT AS posts FROM s GROUP BY poll_id)
+SELECT poll_id,
+       CASE WHEN poll_id % 2 = 0 THEN 2 * posts ELSE posts END::BIGINT AS posts,
+       CASE WHEN poll_id % 2 = 0 THEN 2 * coalesce(ue.n, 0) ELSE coalesce(ue.n, 0) END::BIGINT AS users,
+       CASE WHEN poll_id % 2 = 0 THEN 2 ELSE 1 END::BIGINT AS deliveries
+FROM base LEFT JOIN ue USING (poll_id)
+"""

@@ -88,3 +88,47 @@ def wire_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/decoded")
     quarantine(written).write.parquet(f"{out}/quarantine")
     return reject_summary(written)
+
+
+# Reference SQL (DuckDB).  White space is Unicode White_Space; a line is 'ok'
+# when it is valid JSON, an object, and its three fields have allowed types.
+
+_DECODED_LINES = r"""
+v AS (SELECT line_id, conn_id, value, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS j FROM wire_lines),
+d AS (
+  SELECT line_id, conn_id, j AS value,
+    CASE
+      WHEN regexp_matches(value, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]*$') THEN 'blank'
+      WHEN NOT json_valid(value) OR json_type(j) <> 'OBJECT' THEN 'rejected'
+      WHEN coalesce(json_type(j, '$.title'), 'NULL') IN ('VARCHAR', 'NULL')
+           AND coalesce(json_type(j, '$.text'), 'NULL') IN ('VARCHAR', 'NULL')
+           AND coalesce(json_type(j, '$.created_utc'), 'NULL') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'NULL')
+        THEN 'ok'
+      ELSE 'rejected'
+    END AS status
+  FROM v)
+"""
+
+DECODED_LINES_SQL = "WITH" + _DECODED_LINES + """
+SELECT line_id, status,
+       CASE WHEN status = 'ok' THEN json_extract_string(value, '$.title') END AS title,
+       CASE WHEN status = 'ok' THEN json_extract_string(value, '$.created_utc')::DOUBLE END AS created_utc,
+       CASE WHEN status = 'ok' THEN json_extract_string(value, '$.text') END AS text
+FROM d
+"""
+
+INGESTED_POSTS_SQL = "WITH" + _DECODED_LINES + """
+, ok AS (SELECT line_id, json_extract_string(value, '$.title') AS title, json_extract_string(value, '$.text') AS text,
+           trunc(json_extract_string(value, '$.created_utc')::DOUBLE)::BIGINT AS created_utc
+         FROM d WHERE status = 'ok')
+SELECT line_id, title, text, created_utc,
+       strftime(to_timestamp(created_utc) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS created_date
+FROM ok
+"""
+
+REJECTS_PER_CONNECTION_SQL = "WITH" + _DECODED_LINES + """
+SELECT conn_id, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE status = 'blank')::BIGINT AS blank,
+       count(*) FILTER (WHERE status = 'rejected')::BIGINT AS rejected
+FROM d GROUP BY conn_id
+"""
