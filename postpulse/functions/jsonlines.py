@@ -11,7 +11,7 @@ stray ``]`` is.  Everything stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Status values of a decoded line.
@@ -50,16 +50,6 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
-def _is_string_or_missing(v: Column, name: str) -> Column:
-    t = _field_type(v, name)
-    return t.isNull() | t.isin(*_STRING_TYPES)
-
-
-def _is_number_or_missing(v: Column, name: str) -> Column:
-    t = _field_type(v, name)
-    return t.isNull() | (t == "VOID") | _any_prefix(t, _NUMBER_PREFIXES)
-
-
 def _any_prefix(t: Column, prefixes) -> Column:
     cond = F.lit(False)
     for p in prefixes:
@@ -67,46 +57,64 @@ def _any_prefix(t: Column, prefixes) -> Column:
     return cond
 
 
-def decode_post_line(line) -> Column:
-    """Decode a wire line into a struct of status, reason, title, created_utc and text.
+def decode_post_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
+    """Add ``status``, ``reason``, ``title``, ``created_utc`` and ``text`` decoded from a line column.
 
     ``status`` is 'blank' for an empty or white-space line, 'ok' for one JSON
     object whose title and text are absent, null or strings and whose
     created_utc is absent, null or a number, and 'rejected' otherwise.  The
     three values are null unless the status is 'ok'.
+
+    Each parse runs once per line: the parsed values are columns of their own
+    projection, which the optimizer keeps instead of inlining the parse into
+    every condition that reads it.
     """
-    raw = _col(line)
-    in_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}")))
-    v = F.try_variant_get(in_array, "$[0]", "variant")
-    single_value = (
-        v.isNotNull()
-        & in_object.isNotNull()
-        & F.coalesce(F.schema_of_variant(in_array).startswith("ARRAY"), F.lit(False))
-        & (F.try_variant_get(in_array, "$[1]", "variant").isNull())
+    raw = F.col(line_col)
+    parsed = df.select(
+        "*",
+        F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))).alias("_in_array"),
+        F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}"))).isNotNull().alias("_in_object"),
+        is_blank(raw).alias("_blank"),
+    )
+    arr = F.col("_in_array")
+    first = parsed.select(
+        "*",
+        F.try_variant_get(arr, "$[0]", "variant").alias("_v"),
+        F.try_variant_get(arr, "$[1]", "variant").isNull().alias("_single"),
     )
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    fields_ok = (
-        _is_string_or_missing(v, "title")
-        & _is_string_or_missing(v, "text")
-        & _is_number_or_missing(v, "created_utc")
+    v = F.col("_v")
+    typed = first.select(
+        "*",
+        F.schema_of_variant(v).alias("_vt"),
+        _field_type(v, "title").alias("_tt"),
+        _field_type(v, "text").alias("_xt"),
+        _field_type(v, "created_utc").alias("_ct"),
     )
-    blank = is_blank(raw)
+    single_value = F.col("_v").isNotNull() & F.col("_in_object") & F.col("_single")
+    is_object = F.coalesce(F.col("_vt").startswith("OBJECT"), F.lit(False))
+
+    def string_or_missing(t: str) -> Column:
+        return F.col(t).isNull() | F.col(t).isin(*_STRING_TYPES)
+
+    number_or_missing = F.col("_ct").isNull() | (F.col("_ct") == "VOID") | _any_prefix(F.col("_ct"), _NUMBER_PREFIXES)
+    fields_ok = string_or_missing("_tt") & string_or_missing("_xt") & number_or_missing
     status = (
-        F.when(blank, F.lit(BLANK))
+        F.when(F.col("_blank"), F.lit(BLANK))
         .when(single_value & is_object & fields_ok, F.lit(OK))
         .otherwise(F.lit(REJECTED))
     )
     reason = (
-        F.when(blank, F.lit(None).cast("string"))
+        F.when(F.col("_blank"), F.lit(None).cast("string"))
         .when(~single_value, F.lit(REASON_NOT_JSON))
         .when(~is_object, F.lit(REASON_NOT_OBJECT))
         .when(~fields_ok, F.lit(REASON_BAD_FIELD))
     )
-    ok = status == OK
-    return F.struct(
-        status.alias("status"),
-        reason.alias("reason"),
+    with_status = typed.select("*", status.alias("status"), reason.alias("reason"))
+    ok = F.col("status") == OK
+    return with_status.select(
+        *df.columns,
+        "status",
+        "reason",
         F.when(ok, F.try_variant_get(v, "$.title", "string")).alias("title"),
         F.when(ok, F.try_variant_get(v, "$.created_utc", "double")).alias("created_utc"),
         F.when(ok, F.try_variant_get(v, "$.text", "string")).alias("text"),

@@ -46,7 +46,9 @@ def term_frequencies(df: DataFrame, text_col: str, stop_words: DataFrame, weight
     With ``weight``, each token occurrence counts that many times.
     """
     w = weight if weight is not None else F.lit(1)
-    exploded = df.select(F.explode(word_tokens(text_col)).alias("word"), w.cast("long").alias("_w"))
+    # The weight is computed once per row, before the row becomes one row per token.
+    per_row = df.select(word_tokens(text_col).alias("_tokens"), w.cast("long").alias("_w"))
+    exploded = per_row.select(F.explode("_tokens").alias("word"), "_w")
     kept = remove_stop_words(exploded, stop_words)
     return kept.groupBy("word").agg(F.sum("_w").cast("long").alias("frequency"))
 

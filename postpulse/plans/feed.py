@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.jsonlines import decode_post_line, post_line
+from postpulse.functions.jsonlines import decode_post_lines, post_line
 from postpulse.functions.timefmt import utc_date_string, whole_seconds
 from postpulse.operators.dedup import first_per_key, latest_per_key
 from postpulse.session import new_workspace
@@ -103,10 +103,8 @@ def post_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every landed row and decode it again under the wire rules."""
-    decoded = encode_posts(tables.feed_posts(spark, tables_dir)).select(
-        "fetch_seq", decode_post_line("line").alias("d")
-    )
-    return decoded.select("fetch_seq", "d.title", "d.created_utc", "d.text")
+    decoded = decode_post_lines(encode_posts(tables.feed_posts(spark, tables_dir)), "line")
+    return decoded.select("fetch_seq", "title", "created_utc", "text")
 
 
 def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:

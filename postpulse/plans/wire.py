@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.jsonlines import BLANK, OK, REJECTED, decode_post_line
+from postpulse.functions.jsonlines import BLANK, OK, REJECTED, decode_post_lines
 from postpulse.functions.timefmt import utc_date_string, whole_seconds
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
@@ -22,9 +22,7 @@ QUARANTINE_SCHEMA = "line_id bigint, conn_id bigint, received_at timestamp, valu
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Every line with its decode result: ``status``, ``reason`` and the three values."""
-    return lines.select("*", decode_post_line("value").alias("_d")).select(
-        *lines.columns, "_d.status", "_d.reason", "_d.title", "_d.created_utc", "_d.text"
-    )
+    return decode_post_lines(lines, "value")
 
 
 def json_lines_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
