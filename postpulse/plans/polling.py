@@ -101,23 +101,28 @@ def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame,
         F.max(F.struct("polled_at", "poll_id")).alias("last"), F.max("max_created_date").alias("mark")
     ).first()
     start_mark = INITIAL_MARK
-    pending = polls
+    rows = raw
     if last is not None and last["last"] is not None:
         start_mark = max(INITIAL_MARK, last["mark"] or INITIAL_MARK)
-        after = F.struct("polled_at", "poll_id") > F.struct(
-            F.lit(last["last"]["polled_at"]).cast("timestamp"), F.lit(last["last"]["poll_id"]).cast("long")
-        )
-        pending = polls.where(after)
-    # Rows are matched against all polls (a row belongs to its first poll),
-    # then only rows of pending polls are processed.
-    assigned = assign_polls(raw, polls).join(pending.select("poll_id"), "poll_id")
+        last_at = F.lit(last["last"]["polled_at"]).cast("timestamp")
+        after = F.struct("polled_at", "poll_id") > F.struct(last_at, F.lit(last["last"]["poll_id"]).cast("long"))
+        # Every row a stored poll saw landed at or before that poll; only
+        # later landings can belong to pending polls, and the filter reaches
+        # the Parquet scan.  A later poll with the same polled_at as the last
+        # stored one can still own rows landed exactly at that time.
+        rows = raw.where(F.col("landed_at") >= last_at)
+        seen_before = polls.where(~after).select("poll_id")
+        assigned = assign_polls(rows, polls).join(seen_before, "poll_id", "left_anti")
+        assigned = assigned.where(F.col("poll_id").isNotNull())
+    else:
+        assigned = assign_polls(rows, polls).where(F.col("poll_id").isNotNull())
     replayed = replay_mark(assigned, initial_mark=start_mark)
     kept = replayed.where(F.col("fate") == KEPT)
     metrics = group_metrics(kept, ["poll_id", "polled_at"])
     newest = kept.groupBy("poll_id").agg(F.max("created_date").alias("max_created_date"))
     text = joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"])
-    rows = metrics.join(newest, "poll_id").join(text, "poll_id")
-    stores.append_parquet(rows.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]), store)
+    out = metrics.join(newest, "poll_id").join(text, "poll_id")
+    stores.append_parquet(out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]), store)
     return stores.read_parquet_or_empty(spark, store, METRICS_STORE_SCHEMA)
 
 
