@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.functions.patterns import INITIAL_MARK
-from postpulse.operators.metrics import distinct_entities, group_metrics, joined_text
+from postpulse.operators.metrics import aggregate_metrics, group_metrics, joined_text, metrics_features
 from postpulse.operators.polls import KEPT, LATE, TIE, assign_polls, poll_marks, replay_mark
 from postpulse.plans import sqlparts as q
 from postpulse.session import new_workspace
@@ -55,9 +55,22 @@ def batch_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined_text(seen_posts(spark, tables_dir), ["poll_id"], ["landed_at", "write_id", "created_utc"])
 
 
+def seen_features(spark: SparkSession, tables_dir: str, keywords=None) -> DataFrame:
+    """Metrics inputs of every raw row a poll sees, extracted before the rows move.
+
+    Entities and keyword counts are computed where the raw rows are read;
+    only those, not the post bodies, go through the poll assignment.
+    """
+    from postpulse.functions.patterns import DEFAULT_KEYWORDS
+
+    raw = tables.raw_posts(spark, tables_dir)
+    features = metrics_features(raw, ["landed_at"], keywords=DEFAULT_KEYWORDS if keywords is None else keywords)
+    return assign_polls(features, tables.poll_times(spark, tables_dir)).where(F.col("poll_id").isNotNull())
+
+
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: the metrics row over every row it first sees, each counted once."""
-    return group_metrics(seen_posts(spark, tables_dir), ["poll_id"]).select("poll_id", "posts", *METRIC_NAMES)
+    return aggregate_metrics(seen_features(spark, tables_dir), ["poll_id"]).select("poll_id", "posts", *METRIC_NAMES)
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str, initial_mark: str = INITIAL_MARK) -> DataFrame:
@@ -142,7 +155,12 @@ def _kinds(spark: SparkSession) -> DataFrame:
 
 def global_distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity kind: global distinct values vs. per-poll distinct counts added up."""
-    per_poll = distinct_entities(seen_posts(spark, tables_dir), ["poll_id"])
+    seen = seen_features(spark, tables_dir, keywords={})
+    per_poll = (
+        seen.select("poll_id", F.explode("_entities").alias("_e"))
+        .select("poll_id", F.col("_e.kind").alias("kind"), F.col("_e.value").alias("value"))
+        .distinct()
+    )
     per_value = per_poll.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_polls"))
     per_kind = per_value.groupBy("kind").agg(
         F.count(F.lit(1)).alias("global_distinct"), F.sum("_polls").alias("summed_per_poll")
@@ -156,8 +174,9 @@ def global_distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_ticker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll and ticker: occurrences in the rows the poll first sees."""
-    seen = seen_posts(spark, tables_dir)
-    exploded = seen.select("poll_id", F.explode(T.ticker_mentions("text")).alias("ticker"))
+    raw = tables.raw_posts(spark, tables_dir).select("landed_at", T.ticker_mentions("text").alias("_tickers"))
+    seen = assign_polls(raw, tables.poll_times(spark, tables_dir)).where(F.col("poll_id").isNotNull())
+    exploded = seen.select("poll_id", F.explode("_tickers").alias("ticker"))
     return exploded.groupBy("poll_id", "ticker").agg(F.count(F.lit(1)).alias("mentions"))
 
 
@@ -192,16 +211,16 @@ def run_metrics_upsert(spark: SparkSession, batches: list[DataFrame], table_root
     return stores.read_snapshot(spark, table_root, UPSERT_SCHEMA)
 
 
-def poll_user_counts(seen: DataFrame) -> DataFrame:
-    """Per poll: rows and distinct users mentioned."""
-    return group_metrics(seen, ["poll_id", "polled_at"], keywords=None).select(
+def poll_user_counts(seen_features: DataFrame) -> DataFrame:
+    """Per poll: rows and distinct users mentioned, from :func:`seen_features` rows."""
+    return aggregate_metrics(seen_features, ["poll_id", "polled_at"], keywords=None).select(
         "poll_id", "polled_at", "posts", F.col("mentioned_users").alias("users")
     )
 
 
 def metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver every poll's row, re-deliver even polls with doubled values, upsert both."""
-    counts = poll_user_counts(seen_posts(spark, tables_dir))
+    counts = poll_user_counts(seen_features(spark, tables_dir, keywords={}))
     first = counts.select("poll_id", "posts", "users", F.lit(1).cast("long").alias("delivery"))
     again = counts.where(F.col("poll_id") % 2 == 0).select(
         "poll_id", (F.col("posts") * 2).alias("posts"), (F.col("users") * 2).alias("users"), F.lit(2).cast("long").alias("delivery")
@@ -221,10 +240,8 @@ def approx_batch_metrics(spark: SparkSession, tables_dir: str, lg_k: int = APPRO
     Sketches are combined on the map side and are a few KB per poll, so the
     shuffle no longer grows with the number of distinct values.
     """
-    seen = seen_posts(spark, tables_dir)
-    exploded = seen.select(
-        "poll_id", F.posexplode_outer(T.tagged_entities("text")).alias("_pos", "_e")
-    )
+    seen = seen_features(spark, tables_dir, keywords={})
+    exploded = seen.select("poll_id", F.posexplode_outer("_entities").alias("_pos", "_e"))
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
 
     def est(kind: str, name: str):
