@@ -50,6 +50,24 @@ def batch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def poll_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll: how long its rows waited between landing and being polled.
+
+    Columns: ``poll_id``, ``polled_at``, ``posts`` (rows it first sees),
+    ``first_landed_at`` and ``last_landed_at`` among them, and
+    ``max_wait_seconds`` from the earliest landing to the poll.
+    """
+    seen = seen_posts(spark, tables_dir)
+    return seen.groupBy("poll_id", "polled_at").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    ).select(
+        "*",
+        ((F.unix_micros("polled_at") - F.unix_micros("first_landed_at")) / 1_000_000).cast("long").alias("max_wait_seconds"),
+    )
+
+
 def batch_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: the bodies it first sees joined by spaces in landing order."""
     return joined_text(seen_posts(spark, tables_dir), ["poll_id"], ["landed_at", "write_id", "created_utc"])
@@ -337,3 +355,10 @@ SELECT poll_id,
        CASE WHEN poll_id % 2 = 0 THEN 2 ELSE 1 END::BIGINT AS deliveries
 FROM base LEFT JOIN ue USING (poll_id)
 """
+
+POLL_FRESHNESS_SQL = "WITH" + q.ASSIGNED + """
+SELECT poll_id, polled_at, count(*)::BIGINT AS posts, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       trunc((epoch_us(polled_at) - epoch_us(min(landed_at))) / 1000000)::BIGINT AS max_wait_seconds
+FROM a WHERE poll_id IS NOT NULL GROUP BY poll_id, polled_at
+"""

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalesces small shuffle
 # partitions, splits skewed join partitions, turns joins into broadcasts when
-# a side proves small at run time) and UTC as the session time zone.
+# a side proves small at run time) and UTC as the session time zone.  Parquet
+# text compresses several times over, so file sizes are scaled up before they
+# are compared with the broadcast threshold.
 RECOMMENDED_CONF = {
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
