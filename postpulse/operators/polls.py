@@ -105,12 +105,68 @@ def poll_lookup(
     )
 
 
+# Poll intervals are broadcast only under these bounds: at most this many
+# polls, at most this many buckets spanned, and at most this many polls in
+# any one bucket (each row compares against the intervals of its bucket).
+BROADCAST_MAX_POLLS = 200_000
+BROADCAST_MAX_BUCKETS = 100_000
+BROADCAST_MAX_PER_BUCKET = 64
+
+
+def _interval_plan(polls: DataFrame, bucket_seconds: int):
+    """Size facts of the poll table, from one small aggregation."""
+    per_time = polls.groupBy("polled_at").agg(F.min("poll_id").alias("poll_id"))
+    facts = per_time.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("polled_at").alias("lo"),
+        F.max("polled_at").alias("hi"),
+    ).first()
+    if facts is None or not facts["n"]:
+        return None
+    span = (facts["hi"] - facts["lo"]).total_seconds()
+    width = max(bucket_seconds, int(span // BROADCAST_MAX_BUCKETS) + 1)
+    busiest = (
+        per_time.groupBy(time_bucket(F.col("polled_at"), width).alias("b")).count().agg(F.max("count")).first()[0]
+    )
+    return facts["n"], width, busiest, facts["lo"]
+
+
+def _assign_by_broadcast(rows: DataFrame, polls: DataFrame, time_col: str, width: int, first_at) -> DataFrame:
+    """As-of assignment by a broadcast lookup of poll intervals.
+
+    Polls sharing a ``polled_at`` keep the smallest ``poll_id``; sorted by
+    time they cut the timeline into disjoint intervals ``(previous, polled_at]``
+    (the first one open to the past).  Each interval is listed under every
+    bucket it overlaps, and each row looks up its bucket -- clamped to the
+    first poll's bucket, which covers all earlier landings -- and keeps the
+    interval holding its landing time.
+    """
+    per_time = polls.groupBy("polled_at").agg(F.min("poll_id").alias("poll_id"))
+    # One row per distinct poll time, bounded by BROADCAST_MAX_POLLS.
+    ordered = Window.orderBy("polled_at")
+    intervals = per_time.select(
+        "poll_id", "polled_at", F.lag("polled_at").over(ordered).alias("_after")
+    )
+    first_bucket = time_bucket(F.lit(first_at).cast("timestamp"), width)
+    lo = F.coalesce(time_bucket(F.col("_after"), width), first_bucket)
+    spread = intervals.select(
+        "poll_id", "polled_at", "_after",
+        F.explode(F.sequence(lo, time_bucket(F.col("polled_at"), width))).alias(_BUCKET),
+    )
+    t = F.col(time_col)
+    keyed = rows.withColumn(_BUCKET, F.greatest(time_bucket(t, width), first_bucket))
+    inside = (F.col("_after").isNull() | (t > F.col("_after"))) & (t <= F.col("polled_at"))
+    joined = keyed.join(F.broadcast(spread), (keyed[_BUCKET] == spread[_BUCKET]) & inside, "left")
+    return joined.select(*rows.columns, "poll_id", "polled_at")
+
+
 def assign_polls(
     rows: DataFrame,
     polls: DataFrame,
     time_col: str = "landed_at",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Add ``poll_id`` and ``polled_at`` of the first poll that sees each row.
 
@@ -119,11 +175,20 @@ def assign_polls(
     first by ``(polled_at, poll_id)`` wins.  Rows landed after the last poll
     get nulls.  Every input row appears once in the output.
 
-    The poll depends on the landing time alone, so the lookup runs over
-    distinct landing times (copies collapse before any shuffle) and is joined
-    back on that time; adaptive execution broadcasts a small lookup or splits
-    a landing time shared by very many rows.
+    When the poll table is within the broadcast bounds (checked by one small
+    aggregation over it), the poll intervals are broadcast and the rows are
+    never shuffled.  Otherwise the lookup runs over distinct landing times
+    (copies collapse before any shuffle) and is joined back on that time;
+    adaptive execution broadcasts a small lookup or splits a landing time
+    shared by very many rows.
     """
+    if broadcast:
+        plan = _interval_plan(polls, bucket_seconds)
+        if plan is None:
+            return rows.select("*", F.lit(None).cast("bigint").alias("poll_id"), F.lit(None).cast("timestamp").alias("polled_at"))
+        n, width, busiest, first_at = plan
+        if n <= BROADCAST_MAX_POLLS and busiest <= BROADCAST_MAX_PER_BUCKET:
+            return _assign_by_broadcast(rows, polls, time_col, width, first_at)
     times = rows.select(F.col(time_col).alias(_TIME)).where(F.col(_TIME).isNotNull()).distinct()
     lookup = poll_lookup(times, polls, bucket_seconds, rows_per_partition)
     joined = rows.join(lookup, rows[time_col] == lookup[_TIME], "left")

@@ -42,11 +42,10 @@ def _sum0(c: str):
 
 def running_totals(metrics_stream: DataFrame) -> DataFrame:
     """Summed URL, community and user counts over every stored row read so far."""
-    s = _sum0
     return metrics_stream.agg(
-        s("urls_shared").alias("urls_referenced"),
-        s("referenced_posts").alias("posts_referenced"),
-        s("mentioned_users").alias("users_mentioned"),
+        _sum0("urls_shared").alias("urls_referenced"),
+        _sum0("referenced_posts").alias("posts_referenced"),
+        _sum0("mentioned_users").alias("users_mentioned"),
     ).select("*", (F.col("urls_referenced") + F.col("posts_referenced") + F.col("users_mentioned")).alias("total_reactions"))
 
 

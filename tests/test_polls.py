@@ -36,12 +36,17 @@ def make_case(seed: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket_seconds, per_partition", [(900, 1_000_000), (60, 2), (7, 1)])
-def test_assignment_matches_brute_force(spark, seed, bucket_seconds, per_partition):
+@pytest.mark.parametrize(
+    "bucket_seconds, per_partition, broadcast",
+    [(900, 1_000_000, True), (7, 1, True), (900, 1_000_000, False), (60, 2, False), (7, 1, False)],
+)
+def test_assignment_matches_brute_force(spark, seed, bucket_seconds, per_partition, broadcast):
     rows, polls = make_case(seed)
     rows_df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i long, landed_at timestamp")
     polls_df = spark.createDataFrame(polls, "poll_id long, polled_at timestamp")
-    got = assign_polls(rows_df, polls_df, bucket_seconds=bucket_seconds, rows_per_partition=per_partition)
+    got = assign_polls(
+        rows_df, polls_df, bucket_seconds=bucket_seconds, rows_per_partition=per_partition, broadcast=broadcast
+    )
     by_row = {r["i"]: r["poll_id"] for r in got.collect()}
     assert len(by_row) == len(rows)
     assert [by_row[i] for i in range(len(rows))] == brute_force_assign(rows, polls)
@@ -77,6 +82,12 @@ def test_mark_replay_example(spark):
     assert fates[6][1] == "2024-01-01 00:00:10"
 
 
+def test_no_polls_means_no_assignment(spark):
+    rows_df = spark.createDataFrame([(1, ts(10))], "i long, landed_at timestamp")
+    polls_df = spark.createDataFrame([], "poll_id long, polled_at timestamp")
+    assert [r["poll_id"] for r in assign_polls(rows_df, polls_df).collect()] == [None]
+
+
 def test_rows_after_last_poll_are_unseen(spark):
     rows_df = spark.createDataFrame([(1, ts(10)), (2, ts(1000))], "i long, landed_at timestamp")
     polls_df = spark.createDataFrame([(7, ts(500))], "poll_id long, polled_at timestamp")
