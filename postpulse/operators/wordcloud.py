@@ -42,21 +42,32 @@ def _not_stop(df: DataFrame, col: Column, stop_words: DataFrame, name: str) -> D
     return keyed.join(stop_words.select(F.col("word").alias(name)), name, "left_anti").drop(name)
 
 
-def unigram_counts(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+def pair_counts(df: DataFrame, text_col: str) -> DataFrame:
+    """``a, b, n``: every token ``a`` with the token after it (``b`` null at a row's end).
+
+    One aggregation over the text yields both the word counts (sum over
+    ``b``) and the adjacent-pair counts, so the text is tokenized once.
+    """
+    tokens = cloud_token_lists(df, text_col)
+    n = F.size("tokens")
+    following = F.concat(F.slice("tokens", 2, F.greatest(n - 1, F.lit(0))), F.array(F.lit(None).cast("string")))
+    pairs = tokens.where(n > 0).select(
+        F.explode(F.arrays_zip(F.col("tokens").alias("a"), following.alias("b"))).alias("p")
+    )
+    return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def unigram_counts(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``spelling, n``: non-stop single-word counts, case kept."""
-    words = tokens.select(F.explode("tokens").alias("spelling"))
-    kept = _not_stop(words, F.col("spelling"), stop_words, "_lw")
-    return kept.groupBy("spelling").agg(F.count(F.lit(1)).alias("n"))
+    words = pairs.groupBy(F.col("a").alias("spelling")).agg(F.sum("n").alias("n"))
+    return _not_stop(words, F.col("spelling"), stop_words, "_lw")
 
 
-def bigram_counts(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+def bigram_counts(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``spelling, n``: adjacent pairs 'first second' without stop words, case kept."""
-    n = F.size("tokens")
-    pairs = tokens.where(n > 1).select(
-        F.explode(F.arrays_zip(F.slice("tokens", 1, n - 1).alias("a"), F.slice("tokens", 2, n - 1).alias("b"))).alias("p")
-    ).select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-    kept = _not_stop(_not_stop(pairs, F.col("a"), stop_words, "_la"), F.col("b"), stop_words, "_lb")
-    return kept.groupBy(F.concat_ws(" ", "a", "b").alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+    adjacent = pairs.where(F.col("b").isNotNull())
+    kept = _not_stop(_not_stop(adjacent, F.col("a"), stop_words, "_la"), F.col("b"), stop_words, "_lb")
+    return kept.select(F.concat_ws(" ", "a", "b").alias("spelling"), "n")
 
 
 def fuse_spellings(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,23 +127,18 @@ def scale(terms: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
 
 def cloud_terms(df: DataFrame, text_col: str, stop_words: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Single-word cloud weights (phrase detection off): ``term, frequency, weight``."""
-    terms, _ = fuse_spellings(unigram_counts(cloud_token_lists(df, text_col), stop_words))
+    terms, _ = fuse_spellings(unigram_counts(pair_counts(df, text_col), stop_words))
     return scale(terms.select("term", "frequency"), max_words)
 
 
-def collocations(df: DataFrame, text_col: str, stop_words: DataFrame) -> DataFrame:
-    """Every fused word pair with its count, its words' counts and its score.
-
-    Columns: ``phrase, first, second, count, first_count, second_count,
-    score, is_phrase`` (score above the threshold).
-    """
-    tokens = cloud_token_lists(df, text_col)
-    unigrams = unigram_counts(tokens, stop_words)
+def _score_pairs(pairs: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fused words, and every fused pair with its count, its words' counts and its score."""
+    unigrams = unigram_counts(pairs, stop_words)
     words, standard = fuse_spellings(unigrams)
-    pairs, _ = fuse_spellings(bigram_counts(tokens, stop_words))
+    fused_pairs, _ = fuse_spellings(bigram_counts(pairs, stop_words))
     total = unigrams.agg(F.sum("n").cast("long").alias("_total"))
     parts = F.split("term", " ", 2)
-    split = pairs.select(
+    split = fused_pairs.select(
         F.col("term").alias("phrase"),
         F.col("frequency").alias("count"),
         F.lower(parts.getItem(0)).alias("_l1"),
@@ -146,17 +152,26 @@ def collocations(df: DataFrame, text_col: str, stop_words: DataFrame) -> DataFra
         split.join(std1, "_l1").join(std2, "_l2").join(c1, "first").join(c2, "second").crossJoin(total)
         .withColumn("score", llr_score(F.col("count"), F.col("first_count"), F.col("second_count"), F.col("_total")))
     )
-    return scored.select(
+    out = scored.select(
         "phrase", "first", "second", "count", "first_count", "second_count", "score",
         (F.col("score") > COLLOCATION_THRESHOLD).alias("is_phrase"),
     )
+    return words, out
+
+
+def collocations(df: DataFrame, text_col: str, stop_words: DataFrame) -> DataFrame:
+    """Every fused word pair with its count, its words' counts and its score.
+
+    Columns: ``phrase, first, second, count, first_count, second_count,
+    score, is_phrase`` (score above the threshold).
+    """
+    return _score_pairs(pair_counts(df, text_col), stop_words)[1]
 
 
 def cloud_weights(df: DataFrame, text_col: str, stop_words: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Full cloud weights: words and phrases, phrase counts taken from their words."""
-    tokens = cloud_token_lists(df, text_col)
-    words, _ = fuse_spellings(unigram_counts(tokens, stop_words))
-    phrases = collocations(df, text_col, stop_words).where("is_phrase")
+    words, scored = _score_pairs(pair_counts(df, text_col), stop_words)
+    phrases = scored.where("is_phrase")
     taken = phrases.select(F.explode(F.array("first", "second")).alias("term"), "count").groupBy("term").agg(
         F.sum("count").alias("_taken")
     )

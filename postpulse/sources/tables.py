@@ -16,9 +16,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that has fewer splits than the cluster has slots.
+
+    A small table stored as one row group is a single split, so regex and
+    JSON work on it would run in one task.  Large inputs already have many
+    splits and pass through unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one named table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
