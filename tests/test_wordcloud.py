@@ -90,3 +90,68 @@ def test_phrases_take_counts_from_words(spark):
     )
     left = 93 - taken
     assert weights.get("diamond", 0) == (left if left > 0 else 0)
+
+
+def python_fuse(counts):
+    """Plural and case folding as the cloud defines it; returns (terms, standard form)."""
+    lowers = {t.lower() for t in counts}
+    folded, origin = Counter(), {}
+    for tok, n in counts.items():
+        lw = tok.lower()
+        target, target_lower = tok, lw
+        if lw.endswith("s") and not lw.endswith("ss") and lw[:-1] in lowers:
+            target, target_lower = tok[:-1], lw[:-1]
+        folded[(target_lower, target)] += n
+        origin[lw] = target_lower
+    best = {}
+    for (lw, tok), n in folded.items():
+        cur = best.get(lw)
+        if cur is None or (-n, tok) < (-cur[1], cur[0]):
+            best[lw] = (tok, n)
+    freq = Counter()
+    for (lw, _), n in folded.items():
+        freq[best[lw][0]] += n
+    standard = {orig: best[lw][0] for orig, lw in origin.items()}
+    return freq, standard
+
+
+def python_collocations(texts, stop):
+    unigrams, bigrams = Counter(), Counter()
+    for text in texts:
+        toks = [re.sub(r"'[sS]$", "", t) for t in TOKEN.findall(text or "")]
+        toks = [t for t in toks if t and not t.isdigit()]
+        unigrams.update(t for t in toks if t.lower() not in stop)
+        bigrams.update(
+            f"{a} {b}" for a, b in zip(toks, toks[1:]) if a.lower() not in stop and b.lower() not in stop
+        )
+    words, standard = python_fuse(unigrams)
+    pairs, _ = python_fuse(bigrams)
+    total = sum(unigrams.values())
+    out = {}
+    for phrase, c in pairs.items():
+        l1, l2 = (w.lower() for w in phrase.split(" ", 1))
+        first, second = standard[l1], standard[l2]
+        out[phrase] = (first, second, c, python_llr(c, words[first], words[second], total))
+    return out
+
+
+def test_collocation_scores_match_python(spark):
+    # Made-up posts with repeated phrases, case variants and plurals.
+    texts = [
+        "Diamond hands forever. diamond hands! Paper hands sell, diamond Hands hold",
+        "to the moon to the moon, rocket rockets Rocket moon landing",
+        "short squeeze short squeezes SHORT squeeze incoming",
+    ] * 4
+    stop = {"the", "to"}
+    df = spark.createDataFrame([(t,) for t in texts], "post_text string")
+    stop_df = spark.createDataFrame([(w,) for w in stop], "word string")
+    got = {
+        r["phrase"]: (r["first"], r["second"], r["count"], r["score"])
+        for r in wordcloud.collocations(df, "post_text", stop_df).collect()
+    }
+    want = python_collocations(texts, stop)
+    assert set(got) == set(want)
+    for phrase, (first, second, count, score) in want.items():
+        g = got[phrase]
+        assert g[:3] == (first, second, count), phrase
+        assert math.isclose(g[3], score, rel_tol=1e-9, abs_tol=1e-9), phrase
