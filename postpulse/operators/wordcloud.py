@@ -20,7 +20,7 @@ span two stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import cloud_tokens
@@ -76,29 +76,40 @@ def fuse_spellings(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(terms, standard)``: ``terms`` has ``term, lower, frequency``;
     ``standard`` maps every original lower-case form (plurals included) to
     the term it was counted under.
+
+    A plural candidate (lower-case form ending in 's', not 'ss') and its
+    singular share a key -- the candidate without its 's' -- and such a key
+    never ends in 's' itself, so every spelling that can merge with another
+    has the same key.  After one shuffle on that key, all folding and merging
+    are windows and aggregations over the same partitions.
     """
-    with_lower = counts.withColumn("lw", F.lower("spelling"))
-    lowers = with_lower.select(F.col("lw").alias("_single")).distinct()
-    plural = F.col("lw").endswith("s") & ~F.col("lw").endswith("ss")
-    stem = F.expr("substring(lw, 1, char_length(lw) - 1)")
-    matched = with_lower.withColumn("_stem", F.when(plural, stem)).join(
-        lowers, F.col("_stem") == F.col("_single"), "left"
+    lw = F.lower("spelling")
+    candidate = lw.endswith("s") & ~lw.endswith("ss")
+    stem = F.expr("substring(lower(spelling), 1, char_length(spelling) - 1)")
+    keyed = counts.select(
+        "spelling", "n", lw.alias("orig_lower"), candidate.alias("_plural"),
+        F.when(candidate, stem).otherwise(lw).alias("_key"),
     )
-    is_plural = F.col("_single").isNotNull()
-    folded = matched.select(
-        F.col("lw").alias("orig_lower"),
-        F.when(is_plural, F.expr("substring(spelling, 1, char_length(spelling) - 1)")).otherwise(F.col("spelling")).alias("spelling"),
-        F.when(is_plural, F.col("_single")).otherwise(F.col("lw")).alias("lower"),
+    has_singular = F.max(F.when(~F.col("_plural"), 1).otherwise(0)).over(Window.partitionBy("_key")) == 1
+    folds = F.col("_plural") & has_singular
+    folded = keyed.select(
+        "_key",
+        "orig_lower",
+        F.when(folds, F.col("_key")).otherwise(F.col("orig_lower")).alias("lower"),
+        F.when(folds, F.expr("substring(spelling, 1, char_length(spelling) - 1)")).otherwise(F.col("spelling")).alias("spelling"),
         "n",
     )
-    per_spelling = folded.groupBy("lower", "spelling").agg(F.sum("n").alias("n"))
-    terms = per_spelling.groupBy("lower").agg(
-        F.min_by("spelling", F.struct((-F.col("n")).alias("k"), F.col("spelling").alias("s"))).alias("term"),
-        F.sum("n").cast("long").alias("frequency"),
+    per_spelling = F.sum("n").over(Window.partitionBy("_key", "lower", "spelling"))
+    by_lower = Window.partitionBy("_key", "lower")
+    ranked = folded.select(
+        "_key", "orig_lower", "lower", "spelling", per_spelling.alias("_spelling_n"), F.sum("n").over(by_lower).alias("frequency")
     )
-    standard = folded.select("orig_lower", "lower").distinct().join(terms.select("lower", "term"), "lower").select(
-        "orig_lower", "term"
+    with_term = ranked.select(
+        "*",
+        F.min_by("spelling", F.struct((-F.col("_spelling_n")).alias("k"), F.col("spelling").alias("s"))).over(by_lower).alias("term"),
     )
+    terms = with_term.select("_key", "term", "lower", F.col("frequency").cast("long").alias("frequency")).distinct().drop("_key")
+    standard = with_term.select("_key", "orig_lower", "term").distinct().drop("_key")
     return terms, standard
 
 
