@@ -148,8 +148,22 @@ def run_dashboard_refresh(spark: SparkSession, metrics: DataFrame, stop_words: D
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the dashboard as metrics rows arrive: every report, then the headline row.
+
+    The stored metrics table is read as a stream; each arrival rebuilds the
+    reports from the whole table.  The headline of the newest refresh is
+    returned.
+    """
+    from postpulse.streaming.dashboard import run_dashboard_on_arrival
+
     out = new_workspace(spark, "dashboard")
-    return run_dashboard_refresh(spark, tables.poll_metrics(spark, tables_dir), tables.stop_words(spark, tables_dir), out)
+    return run_dashboard_on_arrival(
+        spark,
+        tables.read_stream(spark, tables_dir, "poll_metrics"),
+        tables.poll_metrics(spark, tables_dir),
+        tables.stop_words(spark, tables_dir),
+        out,
+    )
 
 
 METRICS_COLUMNS = ("row_id", *METRIC_COUNT_COLUMNS, "post_text")

@@ -111,3 +111,31 @@ def stream_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         result = run_stream_top_words(spark, tables.read_stream(spark, tables_dir, "raw_posts"), stop, out)
     return result
+
+
+HEADLINE_SCHEMA = TOTALS_SCHEMA + ", most_mentioned_stock string"
+
+
+def run_dashboard_on_arrival(
+    spark: SparkSession, metrics_stream: DataFrame, metrics_table: DataFrame, stop_words: DataFrame, out_dir: str
+) -> DataFrame:
+    """Refresh every dashboard report whenever new metrics rows arrive.
+
+    ``metrics_stream`` signals arrivals; each micro-batch with rows rebuilds
+    the reports from ``metrics_table`` (the whole stored table) into
+    ``out_dir/reports/batch_id=N`` and its headline row into
+    ``out_dir/headline``.  A trigger with no new rows changes nothing, and a
+    restart resumes from the checkpoint.  Returns the newest headline.
+    """
+    from postpulse.plans.dashboard import run_dashboard_refresh
+
+    root = f"{out_dir}/headline"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        headline = run_dashboard_refresh(spark, metrics_table, stop_words, batch_folder(f"{out_dir}/reports", batch_id))
+        write_batch(headline, root, batch_id)
+
+    run_until_drained(metrics_stream.select("row_id"), f"{out_dir}/checkpoint", foreach_batch=refresh)
+    return latest_version(spark, root, HEADLINE_SCHEMA)

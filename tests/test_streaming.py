@@ -136,3 +136,24 @@ def test_stream_top_words_merges_changed_counts(spark, scratch):
     land(spark, landing, [raw_row(2, 2, "rocket rocket rocket apes")], RAW_POSTS, "b1")
     top = sd.run_stream_top_words(spark, stream(spark, landing, RAW_POSTS), stop, out, k=2)
     assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "rocket", 4), (2, "moon", 2)]
+
+
+def test_dashboard_refreshes_only_on_new_rows(spark, scratch):
+    from postpulse.streaming.common import read_batches
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    stop = spark.createDataFrame([("the",)], "word string")
+    land(spark, landing, [(0, 1, 2, 3, 0, 0, 0, "GME GME AMC moon")], POLL_METRICS, "b0")
+
+    def table():
+        return spark.read.schema(POLL_METRICS).option("pathGlobFilter", "*.parquet").parquet(landing)
+
+    first = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out).first()
+    assert tuple(first) == (3, 2, 1, 6, "GME")
+    again = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out)
+    assert read_batches(spark, f"{out}/headline", sd.HEADLINE_SCHEMA).count() == 1
+    assert tuple(again.first()) == tuple(first)
+    land(spark, landing, [(1, 5, 0, 0, 0, 0, 0, "TSLA TSLA TSLA")], POLL_METRICS, "b1")
+    third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out).first()
+    assert tuple(third) == (3, 2, 6, 11, "TSLA")
