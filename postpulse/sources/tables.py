@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.sources import stores
 from postpulse.sources.schemas import TABLE_SCHEMAS
 
 
@@ -68,12 +69,11 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     A table stored as a single file is streamed from its folder with a file
     name filter, since Spark's file source watches folders.
     """
-    import os
-
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if stores.is_file(spark, path):
+        folder, _, file_name = path.rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
