@@ -2,22 +2,27 @@
 
 The metrics job polls the raw store; a poll sees every row landed at or
 before its ``polled_at``.  A row therefore belongs to the *first* poll, in
-``(polled_at, poll_id)`` order, at or after its ``landed_at`` -- an as-of join.
-Spark has no as-of join, so :func:`assign_polls` builds one from a union of
-rows and polls and a running minimum over a window:
-
-* Time is cut into buckets.  Within a bucket, ordering events by time
-  descending and taking the running minimum of the poll struct gives every
-  row the next poll in its bucket.  No row/poll pairs are formed.
-* Rows whose bucket holds no later poll take the first poll of any later
-  bucket from a small carry table with one row per bucket.
-* A bucket with many landing times is split into salted sub-partitions,
-  and its polls are copied into each, so a burst of posts cannot land in a
-  single task.  The lookup runs over distinct landing times and is joined
-  back, so repeated rows never pile up in one window partition.
+``(polled_at, poll_id)`` order, at or after its ``landed_at`` -- an as-of join,
+which Spark does not have.  :func:`assign_polls` builds it two ways:
+
+* **Broadcast intervals**, when one small aggregation over the poll table
+  shows it is within fixed bounds.  Poll times cut the timeline into
+  disjoint intervals ``(previous poll, poll]``; each interval is listed under
+  the time buckets it overlaps and broadcast, and every row finds its
+  interval with a hash lookup on its bucket.  The rows are never shuffled.
+* **A windowed lookup** otherwise.  Distinct landing times and polls are
+  unioned and cut into time buckets; ordering each bucket by time descending
+  and taking the running minimum of the poll struct gives every time the
+  next poll in its bucket, and a small carry table with one row per bucket
+  supplies the first poll of a later bucket.  A bucket with many landing
+  times is split into salted sub-partitions (the salt is a hash of the time,
+  stable across task retries) and its polls are copied into each.  The
+  result is joined back to the rows on landing time.
+
+Neither way forms row/poll pairs or collects data to the driver.
 
 The high-water mark is a running maximum over polls (:func:`prefix_max`),
-computed the same two-level way.
+computed per time bucket plus one carry row per bucket.
 """
 
 from __future__ import annotations
