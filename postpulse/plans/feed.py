@@ -61,23 +61,34 @@ def relay_rows(feed: DataFrame, community: str = DEFAULT_COMMUNITY) -> DataFrame
     )
 
 
-def run_feed_relay(spark: SparkSession, feed: DataFrame, out_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:
-    """Relay a community's posts: write the relay log and the JSON lines.
+RELAY_SCHEMA = "post_id string, fetch_seq bigint, title string, created_utc double, text string, line string"
+
 
-    ``out_dir/log`` keeps every relayed row (Parquet) and ``out_dir/lines``
-    the wire text, one JSON object per line.  A rerun against the same
-    ``out_dir`` only sends post ids not in the log yet, so a restart never
-    emits an id twice.
+def run_feed_relay(spark: SparkSession, feed: DataFrame, out_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:
+    """Relay a community's posts: write relayed rows and their JSON lines.
+
+    Every run that finds new post ids writes ``out_dir/sent/batch=N`` (the
+    relayed rows, Parquet) and then ``out_dir/lines/batch=N`` (the wire text,
+    one JSON object per line).  The sent batches are the relay's memory: a
+    rerun only sends ids not in them, and first rewrites the lines of any
+    batch whose lines were not written, so a restart neither repeats nor
+    loses a line.  Returns every relayed row.
     """
-    log_path = f"{out_dir}/log"
-    sent = stores.read_parquet_or_empty(spark, log_path, "post_id string")
-    fresh = relay_rows(feed, community).join(sent.select("post_id"), "post_id", "left_anti")
-    batch = f"{out_dir}/batches/{len(stores.list_children(spark, out_dir + '/batches')):06d}"
-    fresh.write.mode("errorifexists").parquet(batch)
-    written = spark.read.parquet(batch)
-    stores.append_parquet(written, log_path)
-    written.select("line").write.mode("append").text(f"{out_dir}/lines")
-    return spark.read.parquet(log_path)
+    sent_root, lines_root = f"{out_dir}/sent", f"{out_dir}/lines"
+
+    def write_lines(batch_name: str) -> None:
+        rows = spark.read.schema(RELAY_SCHEMA).parquet(f"{sent_root}/{batch_name}")
+        stores.publish(spark, f"{lines_root}/{batch_name}", lambda tmp: rows.select("line").write.text(tmp))
+
+    batches = [b for b in stores.list_children(spark, sent_root) if b.startswith("batch=")]
+    for name in batches:
+        write_lines(name)
+    sent = stores.read_parquet_or_empty(spark, sent_root, "post_id string")
+    fresh = relay_rows(feed, community).join(sent, "post_id", "left_anti")
+    name = f"batch={len(batches):06d}"
+    stores.publish(spark, f"{sent_root}/{name}", lambda tmp: fresh.write.parquet(tmp))
+    write_lines(name)
+    return spark.read.schema(RELAY_SCHEMA).parquet(sent_root)
 
 
 def feed_relay(spark: SparkSession, tables_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:

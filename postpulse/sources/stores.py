@@ -4,6 +4,8 @@ All stores are plain Parquet folders under a root the caller chooses.
 
 * The raw store takes appends (one folder per write) and reads back with a
   fixed schema; reading a store that does not exist yet yields no rows.
+* Batches that must be written exactly once are published: written under a
+  hidden staging folder and renamed into place, skipped if already there.
 * Keyed tables (latest post state, per-poll metrics) are kept as numbered
   snapshots.  A merge reads the current snapshot, combines it with a batch
   by key, and writes the next snapshot, so a merge never overwrites the
@@ -12,6 +14,8 @@ All stores are plain Parquet folders under a root the caller chooses.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,6 +63,28 @@ def append_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
+def publish(spark: SparkSession, final_path: str, write) -> bool:
+    """Write a folder once: ``write(tmp_path)`` under a hidden staging folder, then rename.
+
+    If ``final_path`` already exists (a replay of work that was published
+    before), nothing is written.  A crash leaves only an unpublished staging
+    folder, which readers skip (its name starts with '_'); nothing is ever
+    deleted.  Returns True when this call published the folder.
+    """
+    if path_exists(spark, final_path):
+        return False
+    parent, _, name = final_path.rstrip("/").rpartition("/")
+    tmp = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    write(tmp)
+    fs, src = _fs(spark, tmp)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final_path)
+    if not fs.rename(src, dst):
+        if path_exists(spark, final_path):
+            return False
+        raise OSError(f"could not publish {tmp} as {final_path}")
+    return True
+
+
 # Keyed snapshots ----------------------------------------------------------
 
 _SNAPSHOT = "snapshot="

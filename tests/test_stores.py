@@ -38,6 +38,18 @@ def test_relay_restart_sends_nothing_twice(spark, tables_dir, scratch):
     assert lines.count() == total.count()
 
 
+def test_relay_rewrites_lines_lost_in_a_crash(spark, tables_dir, scratch):
+    import shutil
+
+    f = tables.feed_posts(spark, tables_dir)
+    feed.run_feed_relay(spark, f.where(F.col("fetch_seq") < 100), scratch)
+    # Simulate a crash after the rows were recorded but before their lines were written.
+    shutil.rmtree(f"{scratch}/lines/batch=000000")
+    total = feed.run_feed_relay(spark, f, scratch)
+    lines = spark.read.text(f"{scratch}/lines")
+    assert lines.count() == total.count() == total.select("post_id").distinct().count()
+
+
 def test_wire_ingest_rerun_appends_nothing(spark, tables_dir, scratch):
     lines = tables.wire_lines(spark, tables_dir)
     once = wire.run_wire_ingest(spark, lines, scratch).count()
