@@ -155,3 +155,30 @@ def test_collocation_scores_match_python(spark):
         g = got[phrase]
         assert g[:3] == (first, second, count), phrase
         assert math.isclose(g[3], score, rel_tol=1e-9, abs_tol=1e-9), phrase
+
+
+def python_weights(texts, stop, max_words=200):
+    unigrams = Counter()
+    for text in texts:
+        toks = [re.sub(r"'[sS]$", "", t) for t in TOKEN.findall(text or "")]
+        unigrams.update(t for t in toks if t and not t.isdigit() and t.lower() not in stop)
+    words, _ = python_fuse(unigrams)
+    counts = Counter(words)
+    for phrase, (first, second, c, score) in python_collocations(texts, stop).items():
+        if score > 30:
+            counts[first] -= c
+            counts[second] -= c
+            counts[phrase] = c
+    kept = sorted(((t, n) for t, n in counts.items() if n > 0), key=lambda kv: (-kv[1], kv[0]))[:max_words]
+    largest = kept[0][1]
+    return [(t, n, round(n / largest, 9)) for t, n in kept]
+
+
+def test_cloud_weights_match_python(spark):
+    # Made-up posts: one strong phrase, a weaker one, plurals and stop words.
+    texts = ["diamond hands to the moon " * 20, "paper hands sell the top", "Moon rockets and rocket fuel"] * 5
+    stop = {"the", "to", "and"}
+    df = spark.createDataFrame([(t,) for t in texts], "post_text string")
+    stop_df = spark.createDataFrame([(w,) for w in stop], "word string")
+    got = sorted((r["term"], r["frequency"], round(r["weight"], 9)) for r in wordcloud.cloud_weights(df, "post_text", stop_df).collect())
+    assert got == sorted(python_weights(texts, stop))
