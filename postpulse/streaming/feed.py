@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postpulse.session import new_workspace
-from postpulse.sources import tables
-from postpulse.streaming.common import run_until_drained
+from postpulse.sources import stores, tables
+from postpulse.streaming.common import batch_folder, run_until_drained
 
 DEDUP_COLUMNS = ("post_id", "fetch_seq", "community", "title", "created_utc", "selftext")
 DEDUP_SCHEMA = (
@@ -82,3 +83,38 @@ def stream_feed_dedup_bounded(spark: SparkSession, tables_dir: str, delay: str =
     stream = bounded_dedup_stream(tables.read_stream(spark, tables_dir, "feed_posts"), delay)
     run_until_drained(stream, f"{out}/checkpoint", sink_path=f"{out}/sink")
     return spark.read.schema(DEDUP_SCHEMA + ", fetched_at timestamp").parquet(f"{out}/sink")
+
+
+def run_stream_relay(spark: SparkSession, feed_stream: DataFrame, out_dir: str, community: str = "wallstreetbets") -> DataFrame:
+    """Relay one community's landed feed as a stream of JSON lines.
+
+    First landings per post id (state never expires) are encoded and each
+    micro-batch is published twice, as rows under ``out_dir/sent`` and as
+    wire text under ``out_dir/lines``, both keyed by the micro-batch id, so a
+    restart neither repeats nor loses a line.  Returns every relayed row.
+    """
+    from postpulse.functions.jsonlines import post_line
+    from postpulse.plans.feed import RELAY_SCHEMA, in_community
+    from postpulse.streaming.common import read_batches, write_batch
+
+    firsts = first_landing_stream(in_community(feed_stream, community))
+    relayed = firsts.select(
+        "post_id", "fetch_seq", "title", "created_utc", F.col("selftext").alias("text"),
+        post_line("title", "created_utc", "selftext").alias("line"),
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/sent", batch_id)
+        rows = read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).where(F.col("batch_id") == batch_id)
+        stores.publish(spark, batch_folder(f"{out_dir}/lines", batch_id), lambda tmp: rows.select("line").write.text(tmp))
+
+    run_until_drained(relayed, f"{out_dir}/checkpoint", foreach_batch=sink)
+    return read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).drop("batch_id")
+
+
+def stream_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay the wallstreetbets feed as a stream, then restart once: no line twice."""
+    out = new_workspace(spark, "stream_feed_relay")
+    for _ in range(2):
+        result = run_stream_relay(spark, tables.read_stream(spark, tables_dir, "feed_posts"), out)
+    return result

@@ -43,3 +43,11 @@ def test_app_end_to_end_matches_its_stages(spark, tables_dir):
     got = headline[0]
     assert tuple(got)[:4] == tuple(expected[0])
     assert got["most_mentioned_stock"]
+
+
+def test_stream_relay_equals_batch_relay(spark, tables_dir):
+    from postpulse.streaming import feed as stream_feed
+
+    streamed = sorted(map(tuple, stream_feed.stream_feed_relay(spark, tables_dir).select("post_id", "fetch_seq", "title", "created_utc", "text").collect()), key=repr)
+    batch = sorted(map(tuple, feed.feed_relay(spark, tables_dir).select("post_id", "fetch_seq", "title", "created_utc", "text").collect()), key=repr)
+    assert streamed == batch and streamed
