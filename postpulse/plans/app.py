@@ -1,8 +1,8 @@
 """The whole system end to end, as one Spark application.
 
-The original ran four processes connected by a socket, a Parquet folder and
-a database file, started with fixed sleeps in between.  Here each stage is a
-Spark job reading the previous stage's output:
+Each stage is a Spark job that reads the previous stage's output, so the
+pipeline needs no separate processes, sockets or fixed sleeps between
+stages:
 
 1. relay the landed feed as JSON lines (first landing per post id);
 2. decode received wire lines into the raw store, quarantining bad lines;

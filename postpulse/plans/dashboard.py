@@ -4,10 +4,10 @@ The dashboard shows headline totals, the most mentioned ticker, ticker and
 sentiment bar charts, the top words and a word cloud.  Each is an
 aggregation over all stored metrics rows; every stored row counts once.
 
-The original dashboard exploded each row once per ticker occurrence before
-computing everything else, so a row with k tickers counted k times.  The
-``*_fanout`` jobs reproduce that inflation by weighting each row with
-``max(1, k)`` instead of copying its text k times.
+A dashboard that expands each row once per ticker occurrence before
+computing anything else counts a row with k tickers k times.  The
+``*_fanout`` jobs compute those inflated figures, for comparison, by
+weighting each row with ``max(1, k)`` instead of copying its text k times.
 """
 
 from __future__ import annotations

@@ -6,9 +6,9 @@ that as-of relation from ``landed_at`` and ``poll_times``.  On top of it:
 
 * per-poll metrics rows, counting every stored row once (the intended
   semantics), and
-* a replay of the original job's high-water mark on ``created_date``, which
-  drops rows whose date is not newer than the newest date seen so far, to
-  show what that rule loses.
+* a replay of the high-water-mark rule on ``created_date``, which drops
+  rows whose date is not newer than the newest date seen so far, to show
+  what that rule loses.
 """
 
 from __future__ import annotations
