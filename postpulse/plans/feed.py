@@ -189,12 +189,9 @@ def landing_day_batches(feed: DataFrame, days: int = 3) -> list[DataFrame]:
 
 
 def feed_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the feed into a keyed post table batch by batch, re-applying one batch."""
+    """Upsert the feed into a keyed post table, one batch per few landing days."""
     feed = tables.feed_posts(spark, tables_dir)
-    batches = landing_day_batches(feed)
-    if batches:
-        batches = batches + [batches[0]]
-    return run_latest_upsert(spark, batches, new_workspace(spark, "feed_latest"))
+    return run_latest_upsert(spark, landing_day_batches(feed), new_workspace(spark, "feed_latest"))
 
 
 def community_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

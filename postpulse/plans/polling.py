@@ -236,19 +236,6 @@ def poll_user_counts(seen_features: DataFrame) -> DataFrame:
     )
 
 
-def metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver every poll's row, re-deliver even polls with doubled values, upsert both."""
-    counts = poll_user_counts(seen_features(spark, tables_dir, keywords={}))
-    first = counts.select("poll_id", "posts", "users", F.lit(1).cast("long").alias("delivery"))
-    again = counts.where(F.col("poll_id") % 2 == 0).select(
-        "poll_id", (F.col("posts") * 2).alias("posts"), (F.col("users") * 2).alias("users"), F.lit(2).cast("long").alias("delivery")
-    )
-    root = new_workspace(spark, "metrics_upsert")
-    # The first batch is applied twice to show that a replayed delivery is a no-op.
-    final = run_metrics_upsert(spark, [first, first, again], root)
-    return final.select("poll_id", "posts", "users", "deliveries")
-
-
 APPROX_LG_K = 14
 
 
@@ -347,15 +334,6 @@ FROM (SELECT poll_id, unnest({q.tickers('text')}) AS ticker FROM a WHERE poll_id
 GROUP BY poll_id, ticker
 """
 
-UPSERTED_DELIVERIES_SQL = "WITH" + q.ASSIGNED + ", s AS (SELECT * FROM a WHERE poll_id IS NOT NULL)," + q.entity_counts("s", "poll_id") + """
-, base AS (SELECT poll_id, count(*)::BIGINT AS posts FROM s GROUP BY poll_id)
-SELECT poll_id,
-       CASE WHEN poll_id % 2 = 0 THEN 2 * posts ELSE posts END::BIGINT AS posts,
-       CASE WHEN poll_id % 2 = 0 THEN 2 * coalesce(ue.n, 0) ELSE coalesce(ue.n, 0) END::BIGINT AS users,
-       CASE WHEN poll_id % 2 = 0 THEN 2 ELSE 1 END::BIGINT AS deliveries
-FROM base LEFT JOIN ue USING (poll_id)
-"""
-
 POLL_FRESHNESS_SQL = "WITH" + q.ASSIGNED + """
 SELECT poll_id, polled_at, count(*)::BIGINT AS posts, min(landed_at) AS first_landed_at,
        max(landed_at) AS last_landed_at,
