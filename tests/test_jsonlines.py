@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.jsonlines import decode_post_lines, post_line
 
+# Wire lines made up for the test, including deliberately malformed ones.
 CASES = [
     ('{"title":"a","created_utc":1704067200.75,"text":"x\\ny"}', "ok", ("a", 1704067200.75, "x\ny")),
     ('{"title":"a","created_utc":5,"text":"x","z":1}', "ok", ("a", 5.0, "x")),

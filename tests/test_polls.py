@@ -26,6 +26,7 @@ def brute_force_assign(rows, polls):
 
 
 def make_case(seed: int):
+    """Random landing and poll times made up for the test."""
     rng = random.Random(seed)
     polls = [(pid, ts(rng.choice([rng.uniform(0, 20000), 600 * rng.randint(0, 30)]))) for pid in rng.sample(range(1000), 25)]
     polls.append((5000, polls[0][1]))  # two polls at the same time

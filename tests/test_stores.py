@@ -69,6 +69,7 @@ def test_metrics_etl_resumes_from_stored_mark(spark, tables_dir, scratch):
 
 
 def test_metrics_upsert_replay_is_a_no_op(spark, scratch):
+    # Deliveries made up for the test.
     first = spark.createDataFrame([(1, 5, 2, 1), (2, 3, 1, 1)], "poll_id long, posts long, users long, delivery long")
     again = spark.createDataFrame([(2, 6, 2, 2)], "poll_id long, posts long, users long, delivery long")
     out = polling.run_metrics_upsert(spark, [first, again, first, again], f"{scratch}/t")

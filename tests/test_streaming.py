@@ -28,6 +28,9 @@ def stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", "*.parquet").parquet(folder)
 
 
+# Feed rows, wire lines, raw posts and metrics rows below are made up for the test.
+
+
 def feed_row(post_id, seq, text="body"):
     return (post_id, "wallstreetbets", "t", 1000.0 + seq, text, T0 + dt.timedelta(minutes=seq), seq)
 

@@ -9,6 +9,9 @@ import pytest
 from postpulse.functions import text as T
 
 
+# All texts below are made up for the test.
+
+
 def one(spark, text, column):
     return spark.createDataFrame([(text,)], "text string").select(column.alias("v")).first()["v"]
 
