@@ -24,10 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     JSON work on it would run in one task.  Large inputs already have many
     splits and pass through unchanged, with no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) leave the input as is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
