@@ -38,12 +38,13 @@ def _first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         return
     best = None
     for pdf in batches:
-        row = pdf.loc[[pdf["fetch_seq"].idxmin()]]
-        if best is None or row["fetch_seq"].iloc[0] < best["fetch_seq"].iloc[0]:
-            best = row
+        if len(pdf) > 1:
+            pdf = pdf.iloc[[int(pdf["fetch_seq"].to_numpy().argmin())]]
+        if best is None or pdf["fetch_seq"].iat[0] < best["fetch_seq"].iat[0]:
+            best = pdf
     if best is not None:
-        state.update((int(best["fetch_seq"].iloc[0]),))
-        yield best[list(DEDUP_COLUMNS)]
+        state.update((int(best["fetch_seq"].iat[0]),))
+        yield best
 
 
 def first_landing_stream(feed_stream: DataFrame) -> DataFrame:
