@@ -49,11 +49,11 @@ def running_totals(metrics_stream: DataFrame) -> DataFrame:
     ).select("*", (F.col("urls_referenced") + F.col("posts_referenced") + F.col("users_mentioned")).alias("total_reactions"))
 
 
-def run_stream_dashboard(spark: SparkSession, metrics_stream: DataFrame, out_dir: str) -> DataFrame:
+def run_stream_dashboard(spark: SparkSession, metrics_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     root = f"{out_dir}/totals"
     run_until_drained(
         running_totals(metrics_stream), f"{out_dir}/checkpoint", output_mode="complete",
-        foreach_batch=lambda df, i: write_batch(df, root, i),
+        foreach_batch=lambda df, i: write_batch(df, root, i), **run,
     )
     return latest_version(spark, root, TOTALS_SCHEMA)
 
@@ -65,7 +65,7 @@ def stream_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def run_stream_ticker_counts(spark: SparkSession, raw_stream: DataFrame, out_dir: str) -> DataFrame:
+def run_stream_ticker_counts(spark: SparkSession, raw_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     root = f"{out_dir}/tickers"
     counts = raw_stream.select(F.explode(T.ticker_mentions("text")).alias("ticker")).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("mentions")
@@ -76,7 +76,7 @@ def run_stream_ticker_counts(spark: SparkSession, raw_stream: DataFrame, out_dir
         merged = previous.unionByName(changed).groupBy("ticker").agg(F.max("mentions").alias("mentions"))
         write_batch(merged, root, batch_id)
 
-    run_until_drained(counts, f"{out_dir}/checkpoint", output_mode="update", foreach_batch=sink)
+    run_until_drained(counts, f"{out_dir}/checkpoint", output_mode="update", foreach_batch=sink, **run)
     return latest_version(spark, root, TICKERS_SCHEMA)
 
 
@@ -88,7 +88,7 @@ def stream_ticker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_top_words(
-    spark: SparkSession, raw_stream: DataFrame, stop_words: DataFrame, out_dir: str, k: int = 10
+    spark: SparkSession, raw_stream: DataFrame, stop_words: DataFrame, out_dir: str, k: int = 10, **run
 ) -> DataFrame:
     root = f"{out_dir}/top_words"
     tokens = raw_stream.select(F.explode(T.word_tokens("text")).alias("word"))
@@ -101,7 +101,7 @@ def run_stream_top_words(
         order = Window.orderBy(F.col("frequency").desc(), F.col("word").asc())
         write_batch(top.select(F.row_number().over(order).alias("rank"), "word", "frequency"), root, batch_id)
 
-    run_until_drained(counts, f"{out_dir}/checkpoint", output_mode="update", foreach_batch=sink)
+    run_until_drained(counts, f"{out_dir}/checkpoint", output_mode="update", foreach_batch=sink, **run)
     return latest_version(spark, root, TOP_WORDS_SCHEMA)
 
 
@@ -117,7 +117,12 @@ HEADLINE_SCHEMA = TOTALS_SCHEMA + ", most_mentioned_stock string"
 
 
 def run_dashboard_on_arrival(
-    spark: SparkSession, metrics_stream: DataFrame, metrics_table: DataFrame, stop_words: DataFrame, out_dir: str
+    spark: SparkSession,
+    metrics_stream: DataFrame,
+    metrics_table: DataFrame,
+    stop_words: DataFrame,
+    out_dir: str,
+    **run,
 ) -> DataFrame:
     """Refresh every dashboard report whenever new metrics rows arrive.
 
@@ -137,5 +142,5 @@ def run_dashboard_on_arrival(
         headline = run_dashboard_refresh(spark, metrics_table, stop_words, batch_folder(f"{out_dir}/reports", batch_id))
         write_batch(headline, root, batch_id)
 
-    run_until_drained(metrics_stream.select("row_id"), f"{out_dir}/checkpoint", foreach_batch=refresh)
+    run_until_drained(metrics_stream.select("row_id"), f"{out_dir}/checkpoint", foreach_batch=refresh, **run)
     return latest_version(spark, root, HEADLINE_SCHEMA)

@@ -54,11 +54,9 @@ def first_landing_stream(feed_stream: DataFrame) -> DataFrame:
     )
 
 
-def run_first_landing(spark: SparkSession, feed_stream: DataFrame, out_dir: str) -> DataFrame:
+def run_first_landing(spark: SparkSession, feed_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     """Append first landings to ``out_dir/sink``; rerunning resumes from ``out_dir/checkpoint``."""
-    run_until_drained(
-        first_landing_stream(feed_stream), f"{out_dir}/checkpoint", sink_path=f"{out_dir}/sink"
-    )
+    run_until_drained(first_landing_stream(feed_stream), f"{out_dir}/checkpoint", sink_path=f"{out_dir}/sink", **run)
     return spark.read.schema(DEDUP_SCHEMA).parquet(f"{out_dir}/sink")
 
 
@@ -86,7 +84,9 @@ def stream_feed_dedup_bounded(spark: SparkSession, tables_dir: str, delay: str =
     return spark.read.schema(DEDUP_SCHEMA + ", fetched_at timestamp").parquet(f"{out}/sink")
 
 
-def run_stream_relay(spark: SparkSession, feed_stream: DataFrame, out_dir: str, community: str = "wallstreetbets") -> DataFrame:
+def run_stream_relay(
+    spark: SparkSession, feed_stream: DataFrame, out_dir: str, community: str = "wallstreetbets", **run
+) -> DataFrame:
     """Relay one community's landed feed as a stream of JSON lines.
 
     First landings per post id (state never expires) are encoded and each
@@ -109,7 +109,7 @@ def run_stream_relay(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
         rows = read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).where(F.col("batch_id") == batch_id)
         stores.publish(spark, batch_folder(f"{out_dir}/lines", batch_id), lambda tmp: rows.select("line").write.text(tmp))
 
-    run_until_drained(relayed, f"{out_dir}/checkpoint", foreach_batch=sink)
+    run_until_drained(relayed, f"{out_dir}/checkpoint", foreach_batch=sink, **run)
     return read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).drop("batch_id")
 
 

@@ -17,7 +17,7 @@ from postpulse.sources import tables
 from postpulse.streaming.common import read_batches, run_until_drained, write_batch
 
 
-def run_stream_wire_ingest(spark: SparkSession, lines_stream: DataFrame, out_dir: str) -> DataFrame:
+def run_stream_wire_ingest(spark: SparkSession, lines_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     """Drain the line stream into ``out_dir/raw`` and ``out_dir/quarantine``; return the raw posts."""
     raw_root, bad_root = f"{out_dir}/raw", f"{out_dir}/quarantine"
 
@@ -28,7 +28,7 @@ def run_stream_wire_ingest(spark: SparkSession, lines_stream: DataFrame, out_dir
         write_batch(quarantine(decoded), bad_root, batch_id)
         decoded.unpersist()
 
-    run_until_drained(lines_stream, f"{out_dir}/checkpoint", foreach_batch=sink)
+    run_until_drained(lines_stream, f"{out_dir}/checkpoint", foreach_batch=sink, **run)
     return read_batches(spark, raw_root, INGESTED_SCHEMA).drop("batch_id")
 
 

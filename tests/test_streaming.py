@@ -160,3 +160,19 @@ def test_dashboard_refreshes_only_on_new_rows(spark, scratch):
     land(spark, landing, [(1, 5, 0, 0, 0, 0, 0, "TSLA TSLA TSLA")], POLL_METRICS, "b1")
     third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out).first()
     assert tuple(third) == (3, 2, 6, 11, "TSLA")
+
+
+def test_continuous_trigger_matches_drain(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    rows = [
+        (1, 0, T0, '{"title":"a","created_utc":1704067200.75,"text":"x"}'),
+        (2, 0, T0, "{bad"),
+        (3, 1, T0, '{"title":"b","created_utc":5}'),
+    ]
+    land(spark, landing, rows, WIRE_LINES, "b0")
+    drained = sw.run_stream_wire_ingest(spark, stream(spark, landing, WIRE_LINES), f"{scratch}/drained")
+    running = sw.run_stream_wire_ingest(
+        spark, stream(spark, landing, WIRE_LINES), f"{scratch}/running", processing_time="1 second", run_seconds=15
+    )
+    assert sorted(map(tuple, running.collect())) == sorted(map(tuple, drained.collect()))
