@@ -44,3 +44,43 @@ def test_counts_on_posts_equal_counts_on_joined_text(spark, tables_dir):
 
     assert tickers(seen, "text") == tickers(joined, "post_text")
     assert collect_sorted(term_frequencies(seen, "text", stop)) == collect_sorted(term_frequencies(joined, "post_text", stop))
+
+
+def test_metrics_with_a_hot_key_match_brute_force(spark):
+    import datetime as dt
+    import random
+    import re
+
+    from postpulse.operators.metrics import aggregate_metrics, metrics_features
+    from postpulse.operators.polls import assign_polls
+
+    # Made-up posts: a third share one landing time and mention the same user.
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+    hot = t0 + dt.timedelta(minutes=30)
+    rows = []
+    for i in range(300):
+        landed = hot if i % 3 == 0 else t0 + dt.timedelta(seconds=rng.randint(0, 7200))
+        user = "whale" if i % 3 == 0 else f"u{rng.randint(0, 40)}"
+        rows.append((landed, f"/u/{user} /r/c{rng.randint(0, 5)} NVDA https://x.io/{rng.randint(0, 9)}"))
+    polls = [(p, t0 + dt.timedelta(minutes=20 * p + 10)) for p in range(7)]
+    raw = spark.createDataFrame(rows, "landed_at timestamp, text string")
+    polls_df = spark.createDataFrame(polls, "poll_id long, polled_at timestamp")
+    assigned = assign_polls(
+        metrics_features(raw, ["landed_at"]), polls_df, bucket_seconds=600, rows_per_partition=5, broadcast=False
+    )
+    got = {r["poll_id"]: tuple(r)[1:] for r in aggregate_metrics(assigned.where("poll_id is not null"), ["poll_id"]).collect()}
+
+    want = {}
+    for landed, text in rows:
+        later = [(at, pid) for pid, at in polls if at >= landed]
+        if not later:
+            continue
+        pid = min(later)[1]
+        posts, users, comms, urls, nv = want.get(pid, (0, set(), set(), set(), 0))
+        users |= set(re.findall(r"/u/(\w+)", text))
+        comms |= set(re.findall(r"/r/(\w+)", text))
+        urls |= set(re.findall(r"https?://[!$-_a-z]+", text))
+        want[pid] = (posts + 1, users, comms, urls, nv + len(re.findall(r"\bNVDA\b", text)))
+    expected = {pid: (p, len(u), len(c), len(l), n, 0, 0) for pid, (p, u, c, l, n) in want.items()}
+    assert got == expected
