@@ -125,9 +125,10 @@ def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame,
 
     The store holds the mark each poll ended on, so a restart resumes from
     the last stored poll and its mark; polls already stored are never
-    written again.
+    written again.  Each run's rows are published as one folder, so a run is
+    stored whole or not at all.
     """
-    existing = stores.read_parquet_or_empty(spark, store, METRICS_STORE_SCHEMA)
+    existing = stores.read_runs(spark, store, METRICS_STORE_SCHEMA)
     last = existing.agg(
         F.max(F.struct("polled_at", "poll_id")).alias("last"), F.max("max_created_date").alias("mark")
     ).first()
@@ -153,8 +154,8 @@ def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame,
     newest = kept.groupBy("poll_id").agg(F.max("created_date").alias("max_created_date"))
     text = joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"])
     out = metrics.join(newest, "poll_id").join(text, "poll_id")
-    stores.append_parquet(out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]), store)
-    return stores.read_parquet_or_empty(spark, store, METRICS_STORE_SCHEMA)
+    stores.append_run(spark, store, out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]))
+    return stores.read_runs(spark, store, METRICS_STORE_SCHEMA)
 
 
 def poll_metrics_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

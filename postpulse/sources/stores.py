@@ -85,6 +85,28 @@ def publish(spark: SparkSession, final_path: str, write) -> bool:
     return True
 
 
+# Run-structured stores ----------------------------------------------------
+
+_RUN = "run-"
+
+
+def append_run(spark: SparkSession, root: str, df: DataFrame) -> None:
+    """Append ``df`` to the store at ``root`` as one published run folder.
+
+    A run is visible whole or not at all, even if the process stops while
+    Spark is committing the files.
+    """
+    runs = [n for n in list_children(spark, root) if n.startswith(_RUN)]
+    publish(spark, f"{root}/{_RUN}{len(runs):06d}", lambda tmp: df.write.parquet(tmp))
+
+
+def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every published run under ``root``; no rows when there is none yet."""
+    if not any(n.startswith(_RUN) for n in list_children(spark, root)):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+
+
 # Keyed snapshots ----------------------------------------------------------
 
 _SNAPSHOT = "snapshot="
