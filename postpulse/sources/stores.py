@@ -129,5 +129,5 @@ def write_snapshot(spark: SparkSession, root: str, df: DataFrame) -> str:
     ids = snapshot_ids(spark, root)
     nxt = (ids[-1] + 1) if ids else 0
     path = f"{root}/{_SNAPSHOT}{nxt:08d}"
-    df.write.mode("errorifexists").parquet(path)
+    publish(spark, path, lambda tmp: df.write.parquet(tmp))
     return path
