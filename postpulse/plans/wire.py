@@ -44,24 +44,45 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == REJECTED).select("line_id", "conn_id", "received_at", "value", "reason")
 
 
-def run_wire_ingest(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Decode ``lines`` and append accepted posts and rejects under ``store_dir``.
+DECODED_SCHEMA = (
+    "line_id bigint, conn_id bigint, received_at timestamp, value string, status string, reason string, "
+    "title string, created_utc double, text string"
+)
+
+
+def _runs(spark: SparkSession, store_dir: str) -> list[str]:
+    return [n for n in stores.list_children(spark, f"{store_dir}/runs") if n.startswith("run-")]
+
 
-    ``store_dir/raw`` is the raw post store and ``store_dir/quarantine`` the
-    rejected lines.  Lines whose ``line_id`` the store already holds are
-    skipped, so rerunning after a crash appends nothing twice.
+def read_ingested(spark: SparkSession, store_dir: str, part: str, schema: str) -> DataFrame:
+    """One part (``raw`` or ``quarantine``) of every published ingest run."""
+    if not _runs(spark, store_dir):
+        return stores.empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(f"{store_dir}/runs/run-*/{part}")
+
+
+def run_wire_ingest(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Decode new lines and append accepted posts and rejects under ``store_dir``.
+
+    Each run publishes one folder ``runs/run-N`` holding the decoded lines,
+    the accepted posts (``raw``, the raw post store) and the rejected lines
+    with a reason (``quarantine``).  ``line_id`` is receipt order, so a run
+    only takes lines after the highest id already decoded -- a filter that
+    reaches the scan -- and a rerun appends nothing twice.  Returns the raw
+    post store.
     """
-    raw_path, bad_path = f"{store_dir}/raw", f"{store_dir}/quarantine"
-    seen = stores.read_parquet_or_empty(spark, raw_path, INGESTED_SCHEMA).select("line_id").unionByName(
-        stores.read_parquet_or_empty(spark, bad_path, QUARANTINE_SCHEMA).select("line_id")
-    )
-    fresh = lines.join(seen, "line_id", "left_anti")
-    staged = f"{store_dir}/staging/{len(stores.list_children(spark, store_dir + '/staging')):06d}"
-    decode_lines(fresh).where(F.col("status") != BLANK).write.parquet(staged)
-    decoded = spark.read.parquet(staged)
-    stores.append_parquet(to_raw_posts(decoded), raw_path)
-    stores.append_parquet(quarantine(decoded), bad_path)
-    return stores.read_parquet_or_empty(spark, raw_path, INGESTED_SCHEMA)
+    decoded_so_far = read_ingested(spark, store_dir, "decoded", DECODED_SCHEMA)
+    last = decoded_so_far.agg(F.max("line_id").alias("m")).first()["m"]
+    fresh = lines if last is None else lines.where(F.col("line_id") > F.lit(last))
+
+    def write(tmp: str) -> None:
+        decode_lines(fresh).where(F.col("status") != BLANK).write.parquet(f"{tmp}/decoded")
+        decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{tmp}/decoded")
+        to_raw_posts(decoded).write.parquet(f"{tmp}/raw")
+        quarantine(decoded).write.parquet(f"{tmp}/quarantine")
+
+    stores.publish(spark, f"{store_dir}/runs/run-{len(_runs(spark, store_dir)):06d}", write)
+    return read_ingested(spark, store_dir, "raw", INGESTED_SCHEMA)
 
 
 def wire_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
