@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from postpulse.functions.jsonlines import post_line
+from postpulse.plans.feed import RELAY_SCHEMA, in_community
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
-from postpulse.streaming.common import batch_folder, run_until_drained
+from postpulse.streaming.common import batch_folder, read_batches, run_until_drained, write_batch
 
 DEDUP_COLUMNS = ("post_id", "fetch_seq", "community", "title", "created_utc", "selftext")
 DEDUP_SCHEMA = (
@@ -78,6 +80,7 @@ def bounded_dedup_stream(feed_stream: DataFrame, delay: str = "1 day") -> DataFr
 
 
 def stream_feed_dedup_bounded(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
+    """Stream the feed through watermark-bounded dedup on landing time."""
     out = new_workspace(spark, "stream_feed_dedup_bounded")
     stream = bounded_dedup_stream(tables.read_stream(spark, tables_dir, "feed_posts"), delay)
     run_until_drained(stream, f"{out}/checkpoint", sink_path=f"{out}/sink")
@@ -94,10 +97,6 @@ def run_stream_relay(
     wire text under ``out_dir/lines``, both keyed by the micro-batch id, so a
     restart neither repeats nor loses a line.  Returns every relayed row.
     """
-    from postpulse.functions.jsonlines import post_line
-    from postpulse.plans.feed import RELAY_SCHEMA, in_community
-    from postpulse.streaming.common import read_batches, write_batch
-
     firsts = first_landing_stream(in_community(feed_stream, community))
     relayed = firsts.select(
         "post_id", "fetch_seq", "title", "created_utc", F.col("selftext").alias("text"),
