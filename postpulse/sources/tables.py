@@ -80,3 +80,20 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
         folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
+
+
+def watched_terms(spark: SparkSession, tables_dir: str, max_terms: int = 1000) -> tuple[tuple[str, ...], dict[str, str]]:
+    """Tickers and ``{metrics column: keyword}`` read from the ``watch_terms`` table.
+
+    The table is a small configuration list (a handful of rows that does not
+    grow with the data), so it is read to the driver to build the patterns;
+    a table over ``max_terms`` rows is refused rather than collected.  Pass
+    the result to the ticker and keyword functions to track other terms.
+    """
+    rows = watch_terms(spark, tables_dir).limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"watch_terms has more than {max_terms} rows")
+    rows = sorted(rows, key=lambda r: r["term_id"])
+    tickers = tuple(r["term"] for r in rows if r["kind"] == "ticker")
+    keywords = {r["metric"]: r["term"] for r in rows if r["kind"] == "keyword"}
+    return tickers, keywords

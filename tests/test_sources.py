@@ -28,3 +28,11 @@ def test_spread_only_touches_inputs_with_few_splits(spark, scratch):
 
 def test_single_file_table_is_detected(spark, tables_dir):
     assert stores.is_file(spark, tables.table_path(tables_dir, "poll_times"))
+
+
+def test_watched_terms_match_the_built_in_lists(spark, tables_dir):
+    from postpulse.functions.patterns import DEFAULT_KEYWORDS, DEFAULT_TICKERS
+
+    tickers, keywords = tables.watched_terms(spark, tables_dir)
+    assert tickers == DEFAULT_TICKERS
+    assert keywords == DEFAULT_KEYWORDS
