@@ -33,4 +33,5 @@ def run_app(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
 
 
 def app_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole system into a fresh folder and return the dashboard's headline row."""
     return run_app(spark, tables_dir, new_workspace(spark, "app"))

@@ -50,6 +50,7 @@ def headline_totals(metrics: DataFrame, weight: Column | None = None) -> DataFra
 
 
 def kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals over all stored metrics rows, each row counted once."""
     return headline_totals(tables.poll_metrics(spark, tables_dir))
 
 
@@ -76,6 +77,7 @@ def ticker_counts_of(metrics: DataFrame) -> DataFrame:
 
 
 def ticker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per ticker over all stored metrics text, ranked."""
     return ticker_counts_of(tables.poll_metrics(spark, tables_dir))
 
 
@@ -90,6 +92,7 @@ def top_ticker_of(spark: SparkSession, ranked: DataFrame) -> DataFrame:
 
 
 def top_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most mentioned ticker over all stored metrics text, or 'No data'."""
     return top_ticker_of(spark, ticker_counts_of(tables.poll_metrics(spark, tables_dir)))
 
 
@@ -100,10 +103,12 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored metrics rows per placeholder sentiment label."""
     return label_counts(tables.poll_metrics(spark, tables_dir), "post_text")
 
 
 def sentiment_counts_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment counts with each row counted once per ticker occurrence (at least once)."""
     return label_counts(tables.poll_metrics(spark, tables_dir), "post_text", T.fanout_weight("post_text"))
 
 
@@ -115,10 +120,12 @@ def term_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every non-stop-word token over all stored metrics text."""
     return count_terms(tables.poll_metrics(spark, tables_dir), "post_text", tables.stop_words(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-stop-word tokens over all stored metrics text."""
     return top_k(term_frequencies(spark, tables_dir), k)
 
 

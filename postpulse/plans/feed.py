@@ -138,6 +138,7 @@ def edit_report(feed: DataFrame) -> DataFrame:
 
 
 def feed_edit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose body changed between landings, with first and latest body."""
     return edit_report(tables.feed_posts(spark, tables_dir))
 
 

@@ -38,6 +38,7 @@ def seen_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with the poll that first sees it (nulls when none does)."""
     return assigned_posts(spark, tables_dir).select("write_id", "landed_at", "created_date", "poll_id", "polled_at")
 
 
@@ -224,6 +225,7 @@ def merge_deliveries(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def run_metrics_upsert(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
+    """Merge each batch of deliveries into the keyed table at ``table_root``; return the table."""
     for batch in batches:
         current = stores.read_snapshot(spark, table_root, UPSERT_SCHEMA)
         stores.write_snapshot(spark, table_root, merge_deliveries(current, batch))

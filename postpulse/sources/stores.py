@@ -27,6 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -46,6 +47,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A DataFrame with ``schema`` and no rows."""
     return spark.createDataFrame([], schema)
 
 
@@ -57,6 +59,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append ``df`` to the Parquet folder at ``path``."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -113,6 +116,7 @@ _SNAPSHOT = "snapshot="
 
 
 def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the snapshots written under ``root``, ascending."""
     return sorted(int(n[len(_SNAPSHOT):]) for n in list_children(spark, root) if n.startswith(_SNAPSHOT))
 
 

@@ -50,6 +50,7 @@ def running_totals(metrics_stream: DataFrame) -> DataFrame:
 
 
 def run_stream_dashboard(spark: SparkSession, metrics_stream: DataFrame, out_dir: str, **run) -> DataFrame:
+    """Keep running headline totals over the metrics stream; return the newest totals row."""
     root = f"{out_dir}/totals"
     run_until_drained(
         running_totals(metrics_stream), f"{out_dir}/checkpoint", output_mode="complete",
@@ -59,6 +60,7 @@ def run_stream_dashboard(spark: SparkSession, metrics_stream: DataFrame, out_dir
 
 
 def stream_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals over the stored metrics rows as a stream, then a restart that adds nothing."""
     out = new_workspace(spark, "stream_dashboard")
     for _ in range(2):
         result = run_stream_dashboard(spark, tables.read_stream(spark, tables_dir, "poll_metrics"), out)
@@ -66,6 +68,7 @@ def stream_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_ticker_counts(spark: SparkSession, raw_stream: DataFrame, out_dir: str, **run) -> DataFrame:
+    """Keep running ticker counts over the raw stream; return the newest counts."""
     root = f"{out_dir}/tickers"
     counts = raw_stream.select(F.explode(T.ticker_mentions("text")).alias("ticker")).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("mentions")
@@ -81,6 +84,7 @@ def run_stream_ticker_counts(spark: SparkSession, raw_stream: DataFrame, out_dir
 
 
 def stream_ticker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running ticker counts over the raw store as a stream, then a restart that adds nothing."""
     out = new_workspace(spark, "stream_ticker_counts")
     for _ in range(2):
         result = run_stream_ticker_counts(spark, tables.read_stream(spark, tables_dir, "raw_posts"), out)
@@ -90,6 +94,7 @@ def stream_ticker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_top_words(
     spark: SparkSession, raw_stream: DataFrame, stop_words: DataFrame, out_dir: str, k: int = 10, **run
 ) -> DataFrame:
+    """Keep a running top ``k`` of words over the raw stream; return the newest top ``k``."""
     root = f"{out_dir}/top_words"
     tokens = raw_stream.select(F.explode(T.word_tokens("text")).alias("word"))
     counts = remove_stop_words(tokens, stop_words).groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
@@ -106,6 +111,7 @@ def run_stream_top_words(
 
 
 def stream_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running top ten words over the raw store as a stream, then a restart that adds nothing."""
     out = new_workspace(spark, "stream_top_words")
     stop = tables.stop_words(spark, tables_dir)
     for _ in range(2):

@@ -33,6 +33,7 @@ def run_stream_wire_ingest(spark: SparkSession, lines_stream: DataFrame, out_dir
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected line quarantined by the stream under ``out_dir``."""
     return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
