@@ -33,26 +33,31 @@ DEDUP_SCHEMA = (
 )
 
 
-def _first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf) > 1:
-            pdf = pdf.iloc[[int(pdf["fetch_seq"].to_numpy().argmin())]]
-        if best is None or pdf["fetch_seq"].iat[0] < best["fetch_seq"].iat[0]:
-            best = pdf
-    if best is not None:
-        state.update((int(best["fetch_seq"].iat[0]),))
-        yield best
+def first_landing_stream(feed_stream: DataFrame) -> DataFrame:
+    """Each post id once, from its first landing; seen ids never expire.
+
+    The per-id function is defined here rather than at module level so it
+    is shipped to the Python workers by value: they need pandas, not this
+    package, to run it.
+    """
 
+    def first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for pdf in batches:
+            if len(pdf) > 1:
+                pdf = pdf.iloc[[int(pdf["fetch_seq"].to_numpy().argmin())]]
+            if best is None or pdf["fetch_seq"].iat[0] < best["fetch_seq"].iat[0]:
+                best = pdf
+        if best is not None:
+            state.update((int(best["fetch_seq"].iat[0]),))
+            yield best
 
-def first_landing_stream(feed_stream: DataFrame) -> DataFrame:
-    """Each post id once, from its first landing; seen ids never expire."""
     return feed_stream.select(*DEDUP_COLUMNS).groupBy("post_id").applyInPandasWithState(
-        _first_landing, DEDUP_SCHEMA, "fetch_seq long", "append", GroupStateTimeout.NoTimeout
+        first_landing, DEDUP_SCHEMA, "fetch_seq long", "append", GroupStateTimeout.NoTimeout
     )
 
 
