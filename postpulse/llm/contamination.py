@@ -15,27 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.texts import plain, read
+from postpulse.llm.texts import WordHashes, plain, read
 
 BLOCK_SHINGLES = 2_000_000
-CACHED_WORDS = 500_000
 FILTER_BITS = 22
 
 
-class WordHashes(dict):
-    """Hashes of words, each computed once while it stays in memory."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def words_of(text: str) -> list[str]:
     """Runs of letters, digits and ``_`` in lower case, so that case and punctuation hide no passage."""
     return re.findall(r"\w+", text.lower())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import shared_dir
 from postpulse.sources.tables import table_path
 
+CACHED_WORDS = 500_000
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One named table as stored, every row and column."""
@@ -37,3 +40,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+class WordHashes(dict):
+    """Hashes of words, each computed once while it stays in memory."""
+
+    def __missing__(self, word: str | bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
