@@ -14,7 +14,7 @@ holds, receives their values by a join, and scores its documents with them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,8 @@ from postpulse.llm.texts import WordHashes, read, utf8
 
 ORDER = 5
 BLOCK_BYTES = 32_000_000
-STRETCH = 2_000_000
+STRETCH = 1_000_000
+MERGED_KEYS = 500_000
 COUNT_BITS = 40
 END = b"\n"
 PADDING = END * ORDER
@@ -58,7 +59,7 @@ class Stretch:
         self.strings = strings[places]
 
 
-def stretches(texts: pa.ChunkedArray | pa.Array, hashes: WordHashes) -> Iterator[tuple[int, Stretch]]:
+def stretches(texts: Iterable[pa.Scalar], hashes: WordHashes) -> Iterator[tuple[int, Stretch]]:
     """Texts in stretches of bounded size, each with the number of its first text."""
     group, size, first = [], 0, 0
     for number, text in enumerate(texts):
@@ -81,15 +82,20 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
         blocks, training = batch.column("block").to_numpy(), ~np.array(batch.column("held_out").to_pylist(), bool)
+        text = batch.column("text")
         for block in np.unique(blocks):
             rows = np.flatnonzero(blocks == block)
-            keys, counts = [], []
-            for first, part in stretches(batch.column("text").take(pa.array(rows)), hashes):
+            keys, counts, size = [], [], 0
+            for first, part in stretches((text[i] for i in rows.tolist()), hashes):
                 counted = training[rows[first:first + len(part.sizes)]]
                 for values, sizes in ((part.strings, part.sizes), (part.words, part.token_counts)):
                     distinct, total = _totals([values], [np.repeat(counted, sizes)])
                     keys.append(distinct)
                     counts.append(total)
+                    size += len(distinct)
+                if size > 2 * len(keys[0]) + MERGED_KEYS:  # keeps the lists near the size of their union
+                    merged = _totals(keys, counts)
+                    keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
             key, count = _totals(keys, counts)
             packed = (np.int64(block) << COUNT_BITS) | count
             for at in range(0, len(key), 50_000):
@@ -167,17 +173,37 @@ def _valuer(pairs):
     return values
 
 
+class Lookup:
+    """Values by key through a table of slots; keys that share a slot are searched for."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
+        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        place = self.slots[self._slot(wanted)]
+        found = self.values[place]
+        others = np.flatnonzero(self.keys[place] != wanted)
+        found[others] = _at(self.keys, self.values, wanted[others])
+        return found
+
+
 def _score_block(documents: pa.Table, values: pa.Table) -> pa.Table:
     """Sums over the tokens and bytes of each document of one block."""
-    order = np.argsort(values.column("key").to_numpy().view(np.uint64))
-    key, value = values.column("key").to_numpy().view(np.uint64)[order], values.column("value").to_numpy()[order]
+    value_of = Lookup(values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy())
     hashes, sums = WordHashes(), []
     for _, part in stretches(documents.column("text"), hashes):
-        counts = _at(key, value, part.words)
+        counts = value_of(part.words)
         tokens, sizes = np.cumsum(part.token_counts) - part.token_counts, np.cumsum(part.sizes) - part.sizes
         sums.append([
             part.token_counts, np.add.reduceat((counts > 0).astype(np.int64), tokens),
-            np.add.reduceat(np.log10(counts + 1), tokens), np.add.reduceat(_at(key, value, part.strings), sizes),
+            np.add.reduceat(np.log10(counts + 1), tokens), np.add.reduceat(value_of(part.strings), sizes),
         ])
     columns = [np.concatenate(column) for column in zip(*sums, strict=True)] if sums else [np.zeros(0)] * 4
     arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
@@ -212,7 +238,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
     # Block and count share a number, so that both uses below read one shuffle.
-    observed = blocked.mapInArrow(_observed, "key bigint, packed bigint").repartition("key")
+    observed = blocked.mapInArrow(_observed, "key bigint not null, packed bigint not null").repartition("key")
     counts = observed.groupBy("key").agg(F.sum(F.expr(f"packed & {(1 << COUNT_BITS) - 1}")).alias("n"))
     # Byte strings meet by their last two context bytes, words in as many groups.
     family = F.when(F.col("key") < 0, -1 - F.pmod("key", F.lit(256))).otherwise(F.expr("shiftright(key, 8) & 65535"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.session import shared_dir
 from postpulse.sources.tables import table_path
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
