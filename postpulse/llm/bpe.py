@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.texts import plain, read
 
 STRETCH_CHARS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -75,11 +75,12 @@ class WordBpe:
 
     def learn(self, words: set[str]) -> None:
         """Encode new words together and remember their ids."""
-        if len(self.known) + len(words) > CACHED_WORDS:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {s: np.uint32(i).tobytes() for s, i in self.special.items()}
-        words = [w for w in words if w not in self.known]
+            new = [w for w in words if w not in self.known]
         symbols, after, before, starts = [], [], [], []
-        for word in words:
+        for word in new:
             data = word.encode()
             start = len(symbols)
             starts.append(start)
@@ -88,7 +89,7 @@ class WordBpe:
             after += [*range(start + 1, start + len(data)), -1]
             before += [-1, *range(start, start + len(data) - 1)]
         self._merge(symbols, after, before)
-        for word, start in zip(words, starts, strict=True):
+        for word, start in zip(new, starts, strict=True):
             ids, at = [], start
             while at >= 0:
                 ids.append(symbols[at])

@@ -24,7 +24,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 48
 NEIGHBOURS = 2
 HIDDEN = 32
-TRAINING_ROWS = 5_000
+TRAINING_ROWS = 4_000
+TEXTS_AT_ONCE = 100
 CACHED_WORDS = 400_000
 THRESHOLD = 0.3
 
@@ -72,14 +73,15 @@ def index_vectors() -> np.ndarray:
 def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
     """Index vectors plus the direction of the neighbours' index vectors in the given texts."""
     index = index_vectors()
-    rows = np.concatenate([np.append(t, np.zeros(NEIGHBOURS, np.int64)) for t in texts])
-    order = np.argsort(rows, kind="stable")
-    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    context = np.zeros((len(firsts), DIMENSIONS), np.float32)
-    for offset in (o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o):
-        context += np.add.reduceat(index[np.roll(rows, offset)[order]], firsts, axis=0)
+    context = np.zeros_like(index)
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        rows = np.concatenate([np.append(t, np.zeros(NEIGHBOURS, np.int64)) for t in texts[at:at + TEXTS_AT_ONCE]])
+        order = np.argsort(rows, kind="stable")
+        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        for offset in (o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o):
+            context[rows[order][firsts]] += np.add.reduceat(index[np.roll(rows, offset)[order]], firsts, axis=0)
     context /= np.linalg.norm(context, axis=1, keepdims=True) + 1e-9
-    index[rows[order][firsts]] += context
+    index += context
     index[:MARKS] = 0
     return index
 
