@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Seconds around the epoch that a timestamp can hold, about 290,000 years each way.
+MOST_SECONDS = 9_200_000_000_000
 
 
 def _epoch_ntz() -> Column:
@@ -29,9 +31,14 @@ def whole_seconds(epoch) -> Column:
 
 
 def utc_timestamp_ntz(seconds) -> Column:
-    """Whole epoch seconds as a wall-clock ``timestamp_ntz`` in UTC."""
-    s = _col(seconds)
-    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s)
+    """Whole epoch seconds as a wall-clock ``timestamp_ntz`` in UTC; null beyond its range.
+
+    Milliseconds taken for seconds give a date far in the future, not an error.
+    """
+    s = _col(seconds).cast("long")
+    s = F.when(s.between(-MOST_SECONDS, MOST_SECONDS), s)
+    days = F.floor(s / 86_400).cast("int")
+    return _epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), s - days.cast("long") * 86_400)
 
 
 def utc_date_string(seconds) -> Column:
@@ -49,7 +56,3 @@ def parse_utc_date_string(text) -> Column:
     ts = F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(DATE_FORMAT + "X"))
     return F.unix_seconds(ts)
 
-
-def event_time(seconds) -> Column:
-    """Epoch seconds as a ``timestamp``, for watermarks and time buckets."""
-    return F.timestamp_seconds(_col(seconds))

@@ -14,24 +14,21 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import word_tokens
 
 
-def _first_in_sorted(values: Column) -> Column:
-    """For a sorted array, a same-length array that is true at each value's first copy."""
-    return F.transform(values, lambda x, i: (i == 0) | (x != F.element_at(values, i)))
-
-
 def value_occurrences(df: DataFrame, values: Column, name: str, occurrences: str, rows: str) -> DataFrame:
     """Per distinct value of an array column: occurrences and rows holding it.
 
-    Within a row the array is sorted once, so each value's first copy is
-    known without comparing every pair of elements.
+    Each row emits all its values and then its distinct ones, so that both
+    counts are plain sums and a row with very many values costs no more per value.
     """
-    sorted_vals = F.array_sort(values)
-    flagged = df.select(
-        F.explode(F.arrays_zip(sorted_vals.alias("v"), _first_in_sorted(sorted_vals).alias("f"))).alias("_e")
-    )
-    return flagged.groupBy(F.col("_e.v").alias(name)).agg(
-        F.count(F.lit(1)).alias(occurrences),
-        F.count(F.when(F.col("_e.f"), 1)).alias(rows),
+    def counted(array: Column, occurrence: int, row: int) -> Column:
+        return F.transform(array, lambda v: F.struct(v.alias("v"), F.lit(occurrence).alias("n"), F.lit(row).alias("r")))
+
+    # The array is a column of its own, so it is extracted once.
+    arrays = df.select(values.alias("_values"))
+    both = F.concat(counted(F.col("_values"), 1, 0), counted(F.array_distinct("_values"), 0, 1))
+    emitted = arrays.select(F.explode(both).alias("_e"))
+    return emitted.groupBy(F.col("_e.v").alias(name)).agg(
+        F.sum("_e.n").alias(occurrences), F.sum("_e.r").alias(rows)
     )
 
 

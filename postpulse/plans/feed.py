@@ -88,7 +88,7 @@ def run_feed_relay(spark: SparkSession, feed: DataFrame, out_dir: str, community
     name = f"batch={len(batches):06d}"
     stores.publish(spark, f"{sent_root}/{name}", lambda tmp: fresh.write.parquet(tmp))
     write_lines(name)
-    return spark.read.schema(RELAY_SCHEMA).parquet(sent_root)
+    return spark.read.schema(RELAY_SCHEMA).parquet(sent_root).drop("batch")
 
 
 def feed_relay(spark: SparkSession, tables_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:

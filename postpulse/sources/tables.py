@@ -18,25 +18,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on an input that has fewer splits than the cluster has slots.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Deal a small table out over ``partitions`` tasks.
 
-    A small table stored as one row group is a single split, so regex and
-    JSON work on it would run in one task.  Large inputs already have many
-    splits and pass through unchanged, with no shuffle.
+    For callers who know that their input is one small file: it is a single
+    split, so regex and JSON work on it would run in one task.  Readers never
+    do this by themselves, because it shuffles every row.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) leave the input as is.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    return df.repartition(partitions)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one named table with its fixed schema."""
-    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,19 +76,3 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
-
-def watched_terms(spark: SparkSession, tables_dir: str, max_terms: int = 1000) -> tuple[tuple[str, ...], dict[str, str]]:
-    """Tickers and ``{metrics column: keyword}`` read from the ``watch_terms`` table.
-
-    The table is a small configuration list (a handful of rows that does not
-    grow with the data), so it is read to the driver to build the patterns;
-    a table over ``max_terms`` rows is refused rather than collected.  Pass
-    the result to the ticker and keyword functions to track other terms.
-    """
-    rows = watch_terms(spark, tables_dir).limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"watch_terms has more than {max_terms} rows")
-    rows = sorted(rows, key=lambda r: r["term_id"])
-    tickers = tuple(r["term"] for r in rows if r["kind"] == "ticker")
-    keywords = {r["metric"]: r["term"] for r in rows if r["kind"] == "keyword"}
-    return tickers, keywords

@@ -1,4 +1,4 @@
-"""Readers: tables stored as folders, streaming reads, and spreading small inputs."""
+"""Readers: tables stored as folders, streaming reads, and plans without hidden shuffles."""
 
 from __future__ import annotations
 
@@ -18,21 +18,12 @@ def test_folder_tables_read_in_batch_and_stream(spark, scratch):
     assert spark.sql("select count(*) from stop_words_read").first()[0] == 5
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark, scratch):
-    slots = spark.sparkContext.defaultParallelism
-    few = spark.range(10).coalesce(1)
-    assert tables.spread(few).rdd.getNumPartitions() == slots
-    many = spark.range(10).repartition(slots * 2)
-    assert tables.spread(many) is many
+def test_readers_do_not_repartition(spark, tables_dir):
+    plan = tables.raw_posts(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan
+    assert tables.spread(spark.range(10), 3).rdd.getNumPartitions() == 3
 
 
 def test_single_file_table_is_detected(spark, tables_dir):
     assert stores.is_file(spark, tables.table_path(tables_dir, "poll_times"))
 
-
-def test_watched_terms_match_the_built_in_lists(spark, tables_dir):
-    from postpulse.functions.patterns import DEFAULT_KEYWORDS, DEFAULT_TICKERS
-
-    tickers, keywords = tables.watched_terms(spark, tables_dir)
-    assert tickers == DEFAULT_TICKERS
-    assert keywords == DEFAULT_KEYWORDS

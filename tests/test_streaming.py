@@ -109,8 +109,8 @@ def test_stream_poll_metrics_equals_batch(spark, scratch):
     # Arrival files do not line up with polls: poll 11's rows span two files.
     land(spark, landing, rows[:3], RAW_POSTS, "b0")
     land(spark, landing, rows[3:], RAW_POSTS, "b1")
-    got = sp.run_stream_poll_metrics(spark, stream(spark, landing, RAW_POSTS), polls, out)
-    again = sp.run_stream_poll_metrics(spark, stream(spark, landing, RAW_POSTS), polls, out)
+    got = sp.run_stream_poll_metrics(spark, stream(spark, landing, RAW_POSTS), polls, out, feed_ended=True)
+    again = sp.run_stream_poll_metrics(spark, stream(spark, landing, RAW_POSTS), polls, out, feed_ended=True)
     raw = spark.createDataFrame(rows, RAW_POSTS)
     batch = group_metrics(assign_polls(raw, polls).where(F.col("poll_id").isNotNull()), ["poll_id"])
     cols = ["poll_id", "posts", "mentioned_users", "referenced_posts", "urls_shared", "nvidia_count", "aapl_count", "elon_count"]
@@ -120,6 +120,32 @@ def test_stream_poll_metrics_equals_batch(spark, scratch):
     assert [r[0] for r in expected] == [10, 11, 12]
 
 
+def test_stopping_in_the_middle_of_a_poll_loses_no_rows(spark, scratch):
+    """A poll stays open over a stop, and a late row replaces its stored row."""
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+
+    def post(minute, text="see /u/ann"):
+        return ("t", 1000 + minute, text, "2026-02-02 00:00:00", T0 + dt.timedelta(minutes=minute), minute)
+
+    def counts(**options):
+        rows = sp.run_stream_poll_metrics(spark, stream(spark, landing, RAW_POSTS), polls, out, **options).collect()
+        return {r["poll_id"]: (r["posts"], r["mentioned_users"]) for r in rows}
+
+    times = [(1, T0 + dt.timedelta(minutes=10)), (2, T0 + dt.timedelta(minutes=20))]
+    polls = spark.createDataFrame(times, "poll_id bigint, polled_at timestamp")
+    land(spark, landing, [post(1)], RAW_POSTS, "b0")
+    assert counts() == {}
+    land(spark, landing, [post(2), post(3, "/u/bob"), post(12)], RAW_POSTS, "b1")
+    assert counts() == {1: (3, 2)}
+    land(spark, landing, [post(4, "/u/eve"), post(13)], RAW_POSTS, "b2")
+    assert counts() == {1: (4, 3)}
+    assert counts(feed_ended=True) == {1: (4, 3), 2: (2, 1)}
+    runs = os.listdir(f"{out}/metrics")
+    assert counts(feed_ended=True) == {1: (4, 3), 2: (2, 1)}
+    assert os.listdir(f"{out}/metrics") == runs
+
+
 def test_stream_dashboard_running_totals(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     os.makedirs(landing)

@@ -103,3 +103,23 @@ def test_no_python_in_text_plans(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_any_epoch_number_formats_without_error(spark):
+    """Milliseconds stored as seconds, values before the epoch and the largest numbers."""
+    from postpulse.functions.timefmt import utc_date_string
+
+    want = {0: "1970-01-01 00:00:00", -1: "1969-12-31 23:59:59", 1704067200: "2024-01-01 00:00:00", None: None}
+    want |= {1704067200000: "+55969-09-28 00:00:00", 2**63 - 1: None, -(2**63): None}
+    rows = spark.createDataFrame([(s,) for s in want], "s bigint").select("s", utc_date_string("s").alias("d"))
+    assert {r.s: r.d for r in rows.collect()} == want
+
+
+def test_value_counts_with_many_repeats_in_one_row(spark):
+    from pyspark.sql import functions as F
+
+    from postpulse.operators.words import value_occurrences
+
+    made = spark.createDataFrame([([f"n{i % 1000}" for i in range(4000)],), (["n1", "n1", "x"],), ([],)], "v array<string>")
+    found = {r.name: (r.times, r.held) for r in value_occurrences(made, F.col("v"), "name", "times", "held").collect()}
+    assert found["n1"] == (6, 2) and found["n2"] == (4, 1) and found["x"] == (1, 1) and len(found) == 1001
