@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.texts import WordHashes, read, utf8
 
 ORDER = 5
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 20_000_000
 STRETCH = 1_000_000
 MERGED_KEYS = 500_000
 COUNT_BITS = 40
@@ -47,7 +47,7 @@ class Stretch:
         # Words are joined by single spaces, and the end is a line break.
         plain = [b" ".join(words[:-1]) + END for words in tokens]
         self.token_counts = np.array([len(words) for words in tokens])
-        self.words = np.fromiter((hashes[w] for words in tokens for w in words), np.uint64, self.token_counts.sum()) | WORD
+        self._tokens, self._hashes = tokens, hashes
         data = np.frombuffer(PADDING + PADDING.join(plain), np.uint8)
         self.sizes = np.array([len(p) for p in plain])
         firsts = np.cumsum(self.sizes + ORDER) - self.sizes - ORDER
@@ -58,6 +58,11 @@ class Stretch:
             strings |= data[offset:offset + len(strings)]
         self.strings = strings[places]
 
+    def words(self) -> np.ndarray:
+        """Keys of all tokens."""
+        keys = (self._hashes[w] for words in self._tokens for w in words)
+        return np.fromiter(keys, np.uint64, self.token_counts.sum()) | WORD
+
 
 def stretches(texts: Iterable[pa.Scalar], hashes: WordHashes) -> Iterator[tuple[int, Stretch]]:
     """Texts in stretches of bounded size, each with the number of its first text."""
@@ -88,11 +93,13 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, counts, size = [], [], 0
             for first, part in stretches((text[i] for i in rows.tolist()), hashes):
                 counted = training[rows[first:first + len(part.sizes)]]
-                for values, sizes in ((part.strings, part.sizes), (part.words, part.token_counts)):
-                    distinct, total = _totals([values], [np.repeat(counted, sizes)])
-                    keys.append(distinct)
-                    counts.append(total)
-                    size += len(distinct)
+                for values, sizes in ((part.strings, part.sizes), (part.words(), part.token_counts)):
+                    trained = np.repeat(counted, sizes)
+                    distinct, total = np.unique(values[trained], return_counts=True)
+                    unseen = np.unique(values[~trained])
+                    keys += [distinct, unseen]
+                    counts += [total, np.zeros(len(unseen), np.int64)]
+                    size += len(distinct) + len(unseen)
                 if size > 2 * len(keys[0]) + MERGED_KEYS:  # keeps the lists near the size of their union
                     merged = _totals(keys, counts)
                     keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
@@ -199,7 +206,7 @@ def _score_block(documents: pa.Table, values: pa.Table) -> pa.Table:
     value_of = Lookup(values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy())
     hashes, sums = WordHashes(), []
     for _, part in stretches(documents.column("text"), hashes):
-        counts = value_of(part.words)
+        counts = value_of(part.words())
         tokens, sizes = np.cumsum(part.token_counts) - part.token_counts, np.cumsum(part.sizes) - part.sizes
         sums.append([
             part.token_counts, np.add.reduceat((counts > 0).astype(np.int64), tokens),
