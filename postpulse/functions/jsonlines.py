@@ -1,12 +1,12 @@
 """JSON lines for the post wire: encoding posts and strictly decoding lines.
 
 A wire line is one JSON object ``{"title": ..., "created_utc": ..., "text": ...}``.
-Decoding uses Spark's variant parser so that field *types* can be checked
-(a quoted ``created_utc`` is rejected, not coerced).  It parses each line
-wrapped twice, as ``[line]`` and ``{"k": line}``, because a bare parse
-stops after the first value and would accept trailing garbage such as an
-extra ``}``: inside an array a stray ``}`` is an error, inside an object a
-stray ``]`` is.  Everything stays in the JVM.
+Decoding keeps the three fields as variants so that their *types* can be
+checked (a quoted ``created_utc`` is rejected, not coerced); of a repeated key
+the last value counts.  A JSON parser stops after the first value and would
+accept trailing garbage, so each line is parsed twice, as ``{"k": line}`` and
+inside an array, ``{"k": [line]}``: what closes one of them early is an error
+in the other.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
@@ -46,8 +46,10 @@ def is_blank(line) -> Column:
     return F.coalesce(_col(line), F.lit("")).rlike(r"(?U)^\s*$")
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+# Strict JSON; ``_bad`` holds the input when it does not parse under the schema.
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_IN_OBJECT = "k struct<title: variant, created_utc: variant, text: variant>, _bad string"
+_IN_ARRAY = "other boolean, _bad string"
 
 
 def _any_prefix(t: Column, prefixes) -> Column:
@@ -72,50 +74,43 @@ def decode_post_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
     raw = F.col(line_col)
     parsed = df.select(
         "*",
-        F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))).alias("_in_array"),
-        F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}"))).isNotNull().alias("_in_object"),
+        F.from_json(F.concat(F.lit('{"k":'), raw, F.lit("}")), _IN_OBJECT, _JSON_OPTIONS).alias("_object"),
+        F.from_json(F.concat(F.lit('{"k":['), raw, F.lit("]}")), _IN_ARRAY, _JSON_OPTIONS).alias("_array"),
         is_blank(raw).alias("_blank"),
     )
-    arr = F.col("_in_array")
-    first = parsed.select(
+    post = F.col("_object.k")
+    typed = parsed.select(
         "*",
-        F.try_variant_get(arr, "$[0]", "variant").alias("_v"),
-        F.try_variant_get(arr, "$[1]", "variant").isNull().alias("_single"),
+        F.schema_of_variant(post.title).alias("_tt"),
+        F.schema_of_variant(post.text).alias("_xt"),
+        F.schema_of_variant(post.created_utc).alias("_ct"),
     )
-    v = F.col("_v")
-    typed = first.select(
-        "*",
-        F.schema_of_variant(v).alias("_vt"),
-        _field_type(v, "title").alias("_tt"),
-        _field_type(v, "text").alias("_xt"),
-        _field_type(v, "created_utc").alias("_ct"),
-    )
-    single_value = F.col("_v").isNotNull() & F.col("_in_object") & F.col("_single")
-    is_object = F.coalesce(F.col("_vt").startswith("OBJECT"), F.lit(False))
+    one_value = F.col("_array").isNotNull() & F.col("_array._bad").isNull()
+    is_object = F.coalesce(F.ltrim(raw).startswith("{"), F.lit(False))
+    is_post = post.isNotNull() & F.col("_object._bad").isNull()
 
     def string_or_missing(t: str) -> Column:
         return F.col(t).isNull() | F.col(t).isin(*_STRING_TYPES)
 
     number_or_missing = F.col("_ct").isNull() | (F.col("_ct") == "VOID") | _any_prefix(F.col("_ct"), _NUMBER_PREFIXES)
     fields_ok = string_or_missing("_tt") & string_or_missing("_xt") & number_or_missing
-    status = (
-        F.when(F.col("_blank"), F.lit(BLANK))
-        .when(single_value & is_object & fields_ok, F.lit(OK))
-        .otherwise(F.lit(REJECTED))
-    )
     reason = (
         F.when(F.col("_blank"), F.lit(None).cast("string"))
-        .when(~single_value, F.lit(REASON_NOT_JSON))
-        .when(~is_object, F.lit(REASON_NOT_OBJECT))
-        .when(~fields_ok, F.lit(REASON_BAD_FIELD))
+        .when(~one_value, F.lit(REASON_NOT_JSON))
+        .when(is_post & fields_ok, F.lit(None).cast("string"))
+        .when(is_post, F.lit(REASON_BAD_FIELD))
+        .when(is_object, F.lit(REASON_NOT_JSON))
+        .otherwise(F.lit(REASON_NOT_OBJECT))
     )
-    with_status = typed.select("*", status.alias("status"), reason.alias("reason"))
+    judged = typed.select("*", reason.alias("reason"))
+    status = F.when(F.col("_blank"), F.lit(BLANK)).when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(REJECTED))
+    with_status = judged.select("*", status.alias("status"))
     ok = F.col("status") == OK
     return with_status.select(
         *df.columns,
         "status",
         "reason",
-        F.when(ok, F.try_variant_get(v, "$.title", "string")).alias("title"),
-        F.when(ok, F.try_variant_get(v, "$.created_utc", "double")).alias("created_utc"),
-        F.when(ok, F.try_variant_get(v, "$.text", "string")).alias("text"),
+        F.when(ok, F.try_variant_get(post.title, "$", "string")).alias("title"),
+        F.when(ok, F.try_variant_get(post.created_utc, "$", "double")).alias("created_utc"),
+        F.when(ok, F.try_variant_get(post.text, "$", "string")).alias("text"),
     )

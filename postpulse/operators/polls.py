@@ -111,32 +111,31 @@ def poll_lookup(
 
 
 # Poll intervals are broadcast only under these bounds: at most this many
-# polls, at most this many buckets spanned, and at most this many polls in
-# any one bucket (each row compares against the intervals of its bucket).
+# polls, and at most this many polls in any one bucket (each row compares
+# against the intervals of its bucket).
 BROADCAST_MAX_POLLS = 200_000
-BROADCAST_MAX_BUCKETS = 100_000
 BROADCAST_MAX_PER_BUCKET = 64
 
 
-def _interval_plan(polls: DataFrame, bucket_seconds: int):
-    """Size facts of the poll table, from one small aggregation."""
+def _interval_plan(polls: DataFrame):
+    """Size facts of the poll table, from one small aggregation.
+
+    Buckets are as wide as polls are apart on average, so there are about as
+    many buckets as polls, whatever the polling rate.
+    """
     per_time = polls.groupBy("polled_at").agg(F.min("poll_id").alias("poll_id"))
-    facts = per_time.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("polled_at").alias("lo"),
-        F.max("polled_at").alias("hi"),
-    ).first()
-    if facts is None or not facts["n"]:
+    at = F.unix_micros("polled_at")
+    n, first, last = per_time.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first()
+    if not n:
         return None
-    span = (facts["hi"] - facts["lo"]).total_seconds()
-    width = max(bucket_seconds, int(span // BROADCAST_MAX_BUCKETS) + 1)
+    width = (last - first) // (n * 1_000_000) + 1
     busiest = (
         per_time.groupBy(time_bucket(F.col("polled_at"), width).alias("b")).count().agg(F.max("count")).first()[0]
     )
-    return facts["n"], width, busiest, facts["lo"]
+    return n, width, busiest, first // (width * 1_000_000)
 
 
-def _assign_by_broadcast(rows: DataFrame, polls: DataFrame, time_col: str, width: int, first_at) -> DataFrame:
+def _assign_by_broadcast(rows: DataFrame, polls: DataFrame, time_col: str, width: int, first: int) -> DataFrame:
     """As-of assignment by a broadcast lookup of poll intervals.
 
     Polls sharing a ``polled_at`` keep the smallest ``poll_id``; sorted by
@@ -152,7 +151,7 @@ def _assign_by_broadcast(rows: DataFrame, polls: DataFrame, time_col: str, width
     intervals = per_time.select(
         "poll_id", "polled_at", F.lag("polled_at").over(ordered).alias("_after")
     )
-    first_bucket = time_bucket(F.lit(first_at).cast("timestamp"), width)
+    first_bucket = F.lit(first).cast("long")
     lo = F.coalesce(time_bucket(F.col("_after"), width), first_bucket)
     spread = intervals.select(
         "poll_id", "polled_at", "_after",
@@ -188,12 +187,12 @@ def assign_polls(
     shared by very many rows.
     """
     if broadcast:
-        plan = _interval_plan(polls, bucket_seconds)
+        plan = _interval_plan(polls)
         if plan is None:
             return rows.select("*", F.lit(None).cast("bigint").alias("poll_id"), F.lit(None).cast("timestamp").alias("polled_at"))
-        n, width, busiest, first_at = plan
+        n, width, busiest, first = plan
         if n <= BROADCAST_MAX_POLLS and busiest <= BROADCAST_MAX_PER_BUCKET:
-            return _assign_by_broadcast(rows, polls, time_col, width, first_at)
+            return _assign_by_broadcast(rows, polls, time_col, width, first)
     times = rows.select(F.col(time_col).alias(_TIME)).where(F.col(_TIME).isNotNull()).distinct()
     lookup = poll_lookup(times, polls, bucket_seconds, rows_per_partition)
     joined = rows.join(lookup, rows[time_col] == lookup[_TIME], "left")

@@ -113,18 +113,29 @@ def fuse_spellings(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return terms, standard
 
 
-def _l(k: Column, n: Column, x: Column) -> Column:
-    return F.log(F.greatest(x, F.lit(_FLOOR))) * k + F.log(F.greatest(1 - x, F.lit(_FLOOR))) * (n - k)
-
-
-def llr_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
-    """Dunning's log-likelihood ratio for a pair seen c12 times with word counts c1, c2."""
-    c12, c1, c2, total = (x.cast("double") for x in (c12, c1, c2, total))
-    p = c2 / total
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (total - c1)
-    s = _l(c12, c1, p) + _l(c2 - c12, total - c1, p) - _l(c12, c1, p1) - _l(c2 - c12, total - c1, p2)
-    return F.when((total <= c1) | (total <= c2), F.lit(0.0)).otherwise(-2 * s)
+def llr_score(together: Column, first: Column, second: Column, total: Column) -> Column:
+    """How surely two words belong together: Dunning's log-likelihood ratio.
+
+    ``first`` of ``total`` words are the first one, and ``together`` of these
+    are followed by the second, which occurs ``second`` times.  Two rates of
+    the second word, after the first one and elsewhere, are weighed against a
+    common rate: each outcome adds its count times the log of how much likelier
+    the two rates make it.
+    """
+    together, first, second, total = (c.cast("double") for c in (together, first, second, total))
+    apart, elsewhere = second - together, total - first
+    common, after_first, otherwise = second / total, together / first, apart / elsewhere
+
+    def gain(count: Column, own: Column, shared: Column) -> Column:
+        return count * (F.log(F.greatest(own, F.lit(_FLOOR))) - F.log(F.greatest(shared, F.lit(_FLOOR))))
+
+    gains = (
+        gain(together, after_first, common)
+        + gain(first - together, 1 - after_first, 1 - common)
+        + gain(apart, otherwise, common)
+        + gain(elsewhere - apart, 1 - otherwise, 1 - common)
+    )
+    return F.when((total <= first) | (total <= second), F.lit(0.0)).otherwise(2 * gains)
 
 
 def scale(terms: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
@@ -138,7 +149,8 @@ def scale(terms: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
 
 def cloud_terms(df: DataFrame, text_col: str, stop_words: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Single-word cloud weights (phrase detection off): ``term, frequency, weight``."""
-    terms, _ = fuse_spellings(unigram_counts(pair_counts(df, text_col), stop_words))
+    words = cloud_token_lists(df, text_col).select(F.explode("tokens").alias("a"), F.lit(1).alias("n"))
+    terms, _ = fuse_spellings(unigram_counts(words, stop_words))
     return scale(terms.select("term", "frequency"), max_words)
 
 

@@ -5,8 +5,9 @@ pipeline needs no separate processes, sockets or fixed sleeps between
 stages:
 
 1. relay the landed feed as JSON lines (first landing per post id);
-2. decode received wire lines into the raw store, quarantining bad lines;
-3. poll the raw store past the high-water mark into the metrics table;
+2. decode received wire lines into raw posts, quarantining bad lines;
+3. poll the raw store, earlier posts and ingested ones alike, past the
+   high-water mark into the metrics table;
 4. refresh the dashboard reports from the metrics table.
 """
 
@@ -17,19 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.plans.dashboard import run_dashboard_refresh
 from postpulse.plans.feed import run_feed_relay
 from postpulse.plans.polling import run_poll_metrics_etl
-from postpulse.plans.wire import run_wire_ingest
+from postpulse.plans.wire import ingested_posts, run_wire_ingest
 from postpulse.session import new_workspace
-from postpulse.sources import tables
+from postpulse.sources import stores, tables
 
 
 def run_app(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Run every stage into ``out_dir`` and return the dashboard's headline row."""
+    """Run every stage into ``out_dir`` and return the dashboard's headline row.
+
+    A second run in the same folder takes up what has arrived since the first.
+    """
     run_feed_relay(spark, tables.feed_posts(spark, tables_dir), f"{out_dir}/relay")
     run_wire_ingest(spark, tables.wire_lines(spark, tables_dir), f"{out_dir}/ingest")
-    metrics = run_poll_metrics_etl(
-        spark, tables.raw_posts(spark, tables_dir), tables.poll_times(spark, tables_dir), f"{out_dir}/metrics"
-    )
-    return run_dashboard_refresh(spark, metrics, tables.stop_words(spark, tables_dir), f"{out_dir}/dashboard")
+    raw = tables.raw_posts(spark, tables_dir).unionByName(ingested_posts(spark, f"{out_dir}/ingest"))
+    metrics = run_poll_metrics_etl(spark, raw, tables.poll_times(spark, tables_dir), f"{out_dir}/metrics")
+    refreshes = [n for n in stores.list_children(spark, f"{out_dir}/dashboard") if n.startswith("refresh-")]
+    target = f"{out_dir}/dashboard/refresh-{len(refreshes):06d}"
+    return run_dashboard_refresh(spark, metrics, tables.stop_words(spark, tables_dir), target)
 
 
 def app_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,16 +142,22 @@ def run_dashboard_refresh(spark: SparkSession, metrics: DataFrame, stop_words: D
     Reports: ``top_words``, ``wordcloud``, ``sentiment_counts`` and
     ``ticker_counts``.  The headline row has the summed counts, total
     reactions and the most mentioned ticker; an empty table gives no row.
+    The folder appears whole or not at all, so an interrupted refresh can be
+    run again; one that was published is returned as it is.
     """
     from postpulse.operators.wordcloud import cloud_weights
 
-    top_k(count_terms(metrics, "post_text", stop_words), 10).write.parquet(f"{out_dir}/top_words")
-    cloud_weights(metrics, "post_text", stop_words).write.parquet(f"{out_dir}/wordcloud")
-    label_counts(metrics, "post_text").write.parquet(f"{out_dir}/sentiment_counts")
-    ticker_counts_of(metrics).write.parquet(f"{out_dir}/ticker_counts")
-    ranked = spark.read.parquet(f"{out_dir}/ticker_counts")
-    top = top_ticker_of(spark, ranked).select(F.col("ticker").alias("most_mentioned_stock"))
-    return headline_totals(metrics).crossJoin(top)
+    def write(tmp: str) -> None:
+        top_k(count_terms(metrics, "post_text", stop_words), 10).write.parquet(f"{tmp}/top_words")
+        cloud_weights(metrics, "post_text", stop_words).write.parquet(f"{tmp}/wordcloud")
+        label_counts(metrics, "post_text").write.parquet(f"{tmp}/sentiment_counts")
+        ticker_counts_of(metrics).write.parquet(f"{tmp}/ticker_counts")
+        ranked = spark.read.parquet(f"{tmp}/ticker_counts")
+        top = top_ticker_of(spark, ranked).select(F.col("ticker").alias("most_mentioned_stock"))
+        headline_totals(metrics).crossJoin(top).write.parquet(f"{tmp}/headline")
+
+    stores.publish(spark, out_dir, write)
+    return spark.read.parquet(f"{out_dir}/headline")
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_dashboard_on_arrival(
         spark,
         tables.read_stream(spark, tables_dir, "poll_metrics"),
-        tables.poll_metrics(spark, tables_dir),
+        lambda: tables.poll_metrics(spark, tables_dir),
         tables.stop_words(spark, tables_dir),
         out,
     )

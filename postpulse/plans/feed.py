@@ -17,6 +17,7 @@ from postpulse.functions.timefmt import utc_date_string, whole_seconds
 from postpulse.operators.dedup import first_per_key, latest_per_key
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
+from postpulse.sources.schemas import FEED_POSTS
 
 DEFAULT_COMMUNITY = "wallstreetbets"
 
@@ -142,6 +143,29 @@ def feed_edit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edit_report(tables.feed_posts(spark, tables_dir))
 
 
+# Bodies the forum shows for posts that were taken down.
+GONE_BODIES = ("[deleted]", "[removed]")
+
+
+def without_gone_bodies(feed: DataFrame) -> DataFrame:
+    """The landing history with the bodies of posts that are gone by now erased.
+
+    A post is gone when its latest landing has one of ``GONE_BODIES``; all its
+    rows then show that.  Only the ids of gone posts are joined back.
+    """
+    notice = F.when(F.col("selftext").isin(*GONE_BODIES), F.col("selftext"))
+    latest = feed.groupBy("post_id").agg(F.max_by(notice, "fetch_seq").alias("_notice"))
+    joined = feed.join(latest.where(F.col("_notice").isNotNull()), "post_id", "left")
+    return joined.withColumn("selftext", F.coalesce("_notice", "selftext")).select(*feed.columns)
+
+
+def deleted_post_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the landing history without earlier bodies of deleted posts and read it back."""
+    target = f"{new_workspace(spark, 'purge')}/feed_posts"
+    without_gone_bodies(tables.feed_posts(spark, tables_dir)).write.parquet(target)
+    return spark.read.schema(FEED_POSTS).parquet(target)
+
+
 LATEST_SCHEMA = (
     "post_id string, fetch_seq bigint, community string, title string, created_utc double, "
     "selftext string, fetched_at timestamp, first_fetched_at timestamp"
@@ -257,6 +281,14 @@ WITH f AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetch_seq
 SELECT post_id, fetch_seq, community, title, created_utc, selftext, fetched_at, first_fetched_at FROM f WHERE rn = 1
 """
 
+PURGED_HISTORY_SQL = """
+WITH l AS (SELECT post_id, selftext AS notice, row_number() OVER (PARTITION BY post_id ORDER BY fetch_seq DESC) AS rn
+           FROM feed_posts)
+SELECT f.post_id, community, title, created_utc,
+       CASE WHEN notice IN ('[deleted]', '[removed]') THEN notice ELSE selftext END AS selftext, fetched_at, fetch_seq
+FROM feed_posts f JOIN l ON l.post_id = f.post_id AND rn = 1
+"""
+
 COMMUNITY_ACTIVITY_SQL = """
 SELECT lower(community) AS community, count(DISTINCT post_id)::BIGINT AS posts, count(*)::BIGINT AS landings,
        (count(*) - count(DISTINCT post_id))::BIGINT AS repeat_landings,

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.functions.patterns import INITIAL_MARK
-from postpulse.operators.metrics import aggregate_metrics, group_metrics, joined_text, metrics_features
+from postpulse.operators.metrics import aggregate_metrics, joined_text, metrics_features
 from postpulse.operators.polls import KEPT, LATE, TIE, assign_polls, poll_marks, replay_mark
 from postpulse.plans import sqlparts as q
+from postpulse.plans.rawstore import after_mark
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
 
@@ -130,31 +131,28 @@ def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame,
     stored whole or not at all.
     """
     existing = stores.read_runs(spark, store, METRICS_STORE_SCHEMA)
-    last = existing.agg(
-        F.max(F.struct("polled_at", "poll_id")).alias("last"), F.max("max_created_date").alias("mark")
-    ).first()
-    start_mark = INITIAL_MARK
-    rows = raw
-    if last is not None and last["last"] is not None:
-        start_mark = max(INITIAL_MARK, last["mark"] or INITIAL_MARK)
-        last_at = F.lit(last["last"]["polled_at"]).cast("timestamp")
-        after = F.struct("polled_at", "poll_id") > F.struct(last_at, F.lit(last["last"]["poll_id"]).cast("long"))
-        # Every row a stored poll saw landed at or before that poll; only
-        # later landings can belong to pending polls, and the filter reaches
-        # the Parquet scan.  A later poll with the same polled_at as the last
-        # stored one can still own rows landed exactly at that time.
-        rows = raw.where(F.col("landed_at") >= last_at)
-        seen_before = polls.where(~after).select("poll_id")
-        assigned = assign_polls(rows, polls).join(seen_before, "poll_id", "left_anti")
-        assigned = assigned.where(F.col("poll_id").isNotNull())
-    else:
-        assigned = assign_polls(rows, polls).where(F.col("poll_id").isNotNull())
-    replayed = replay_mark(assigned, initial_mark=start_mark)
-    kept = replayed.where(F.col("fate") == KEPT)
-    metrics = group_metrics(kept, ["poll_id", "polled_at"])
-    newest = kept.groupBy("poll_id").agg(F.max("created_date").alias("max_created_date"))
-    text = joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"])
-    out = metrics.join(newest, "poll_id").join(text, "poll_id")
+    at, poll_id, mark = (
+        existing.agg(F.max(F.struct("polled_at", "poll_id")).alias("last"), F.max("max_created_date").alias("mark"))
+        .select(F.unix_micros("last.polled_at"), "last.poll_id", "mark")
+        .first()
+    )
+    start_mark = max(INITIAL_MARK, mark or INITIAL_MARK)
+    # Only newer dates can pass the mark or raise it; both filters reach the scan.
+    rows = after_mark(raw, start_mark)
+    if at is not None:
+        # A later poll with the same time as the last stored one can still own
+        # rows landed exactly then.
+        last_at = F.timestamp_micros(F.lit(at))
+        rows = rows.where(F.col("landed_at") >= last_at)
+    # Entities are extracted where the rows are read; branches that need no text do not carry it.
+    features = metrics_features(rows, ["landed_at", "created_date", "write_id", "created_utc", "text"])
+    seen = assign_polls(features, polls).where(F.col("poll_id").isNotNull())
+    if at is not None:
+        seen = seen.where(F.struct("polled_at", "poll_id") > F.struct(last_at, F.lit(poll_id).cast("long")))
+    marks = poll_marks(seen, initial_mark=start_mark).select("poll_id", "mark", F.col("mark_after").alias("max_created_date"))
+    kept = seen.join(marks, "poll_id").where(F.col("created_date") > F.col("mark"))
+    metrics = aggregate_metrics(kept, ["poll_id", "polled_at", "max_created_date"])
+    out = metrics.join(joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"]), "poll_id")
     stores.append_run(spark, store, out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]))
     return stores.read_runs(spark, store, METRICS_STORE_SCHEMA)
 

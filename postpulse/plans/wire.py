@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.jsonlines import BLANK, OK, REJECTED, decode_post_lines
 from postpulse.functions.timefmt import utc_date_string, whole_seconds
+from postpulse.plans.polling import MARK_METRICS_SQL, run_poll_metrics_etl
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
+from postpulse.sources.schemas import RAW_POSTS
 
+# The columns of an accepted line; the store also holds those of a raw post.
 INGESTED_SCHEMA = "line_id bigint, title string, text string, created_utc bigint, created_date string"
 QUARANTINE_SCHEMA = "line_id bigint, conn_id bigint, received_at timestamp, value string, reason string"
 
@@ -32,10 +35,14 @@ def json_lines_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_raw_posts(decoded: DataFrame) -> DataFrame:
-    """Accepted lines as raw posts: whole-second epoch and UTC date string."""
+    """Accepted lines as raw posts: whole-second epoch and UTC date string.
+
+    A line lands when it is received, and counts as one write.
+    """
     secs = whole_seconds("created_utc")
     return decoded.where(F.col("status") == OK).select(
-        "line_id", "title", "text", secs.alias("created_utc"), utc_date_string(secs).alias("created_date")
+        "line_id", "title", "text", secs.alias("created_utc"), utc_date_string(secs).alias("created_date"),
+        F.col("received_at").alias("landed_at"), F.col("line_id").alias("write_id"),
     )
 
 
@@ -85,11 +92,35 @@ def run_wire_ingest(spark: SparkSession, lines: DataFrame, store_dir: str) -> Da
     return read_ingested(spark, store_dir, "raw", INGESTED_SCHEMA)
 
 
+def ingested_posts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Everything ingested under ``store_dir`` as a raw post store that polls can read."""
+    return read_ingested(spark, store_dir, "raw", RAW_POSTS)
+
+
 def wire_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest all received lines into a fresh raw store and return the stored posts."""
     return run_wire_ingest(spark, tables.wire_lines(spark, tables_dir), new_workspace(spark, "wire_ingest"))
 
 
+def run_ingest_to_metrics(spark: SparkSession, lines: DataFrame, polls: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest new lines, then poll everything ingested past the stored mark; return the metrics table.
+
+    Both steps keep their progress under ``out_dir``, so running again adds
+    only new lines and the polls that were still to come.
+    """
+    run_wire_ingest(spark, lines, f"{out_dir}/ingest")
+    return run_poll_metrics_etl(spark, ingested_posts(spark, f"{out_dir}/ingest"), polls, f"{out_dir}/metrics")
+
+
+def ingest_to_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-poll metrics of the received lines, from the raw store they were ingested into."""
+    metrics = run_ingest_to_metrics(
+        spark, tables.wire_lines(spark, tables_dir), tables.poll_times(spark, tables_dir),
+        new_workspace(spark, "ingest_to_metrics"),
+    )
+    return metrics.select("poll_id", "max_created_date", "posts", "mentioned_users", "referenced_posts", "urls_shared")
+
+
 def reject_summary(decoded: DataFrame) -> DataFrame:
     """Per connection: all lines, blank lines and rejected lines."""
     return decoded.groupBy("conn_id").agg(
@@ -136,6 +167,16 @@ SELECT line_id, status,
 FROM d
 """
 
+POLLED_LINES_SQL = "WITH" + _DECODED_LINES + """
+, raw_posts AS (
+  SELECT json_extract_string(d.value, '$.text') AS text, w.received_at AS landed_at, w.line_id AS write_id,
+         strftime(to_timestamp(trunc(json_extract_string(d.value, '$.created_utc')::DOUBLE)::BIGINT) AT TIME ZONE 'UTC',
+                  '%Y-%m-%d %H:%M:%S') AS created_date
+  FROM d JOIN wire_lines w USING (line_id) WHERE status = 'ok'),
+mm AS (""" + MARK_METRICS_SQL + """)
+SELECT poll_id, max_created_date, posts, mentioned_users, referenced_posts, urls_shared FROM mm
+"""
+
 INGESTED_POSTS_SQL = "WITH" + _DECODED_LINES + """
 , ok AS (SELECT line_id, json_extract_string(value, '$.title') AS title, json_extract_string(value, '$.text') AS text,
            trunc(json_extract_string(value, '$.created_utc')::DOUBLE)::BIGINT AS created_utc

@@ -97,10 +97,13 @@ def append_run(spark: SparkSession, root: str, df: DataFrame) -> None:
     """Append ``df`` to the store at ``root`` as one published run folder.
 
     A run is visible whole or not at all, even if the process stops while
-    Spark is committing the files.
+    Spark is committing the files.  When another writer takes the run's number
+    first, the next one is used.
     """
-    runs = [n for n in list_children(spark, root) if n.startswith(_RUN)]
-    publish(spark, f"{root}/{_RUN}{len(runs):06d}", lambda tmp: df.write.parquet(tmp))
+    published = False
+    while not published:
+        runs = [n for n in list_children(spark, root) if n.startswith(_RUN)]
+        published = publish(spark, f"{root}/{_RUN}{len(runs):06d}", lambda tmp: df.write.parquet(tmp))
 
 
 def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -129,9 +132,14 @@ def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def write_snapshot(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next snapshot of the keyed table at ``root``."""
+    """Write ``df`` as the next snapshot of the keyed table at ``root``.
+
+    Fails when another writer took that snapshot first, since ``df`` was merged
+    without its rows.
+    """
     ids = snapshot_ids(spark, root)
     nxt = (ids[-1] + 1) if ids else 0
     path = f"{root}/{_SNAPSHOT}{nxt:08d}"
-    publish(spark, path, lambda tmp: df.write.parquet(tmp))
+    if not publish(spark, path, lambda tmp: df.write.parquet(tmp)):
+        raise OSError(f"{path} was written by another job; merge again")
     return path

@@ -12,6 +12,8 @@ vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ HEADLINE_SCHEMA = TOTALS_SCHEMA + ", most_mentioned_stock string"
 def run_dashboard_on_arrival(
     spark: SparkSession,
     metrics_stream: DataFrame,
-    metrics_table: DataFrame,
+    read_metrics: Callable[[], DataFrame],
     stop_words: DataFrame,
     out_dir: str,
     **run,
@@ -133,8 +135,8 @@ def run_dashboard_on_arrival(
     """Refresh every dashboard report whenever new metrics rows arrive.
 
     ``metrics_stream`` signals arrivals; each micro-batch with rows rebuilds
-    the reports from ``metrics_table`` (the whole stored table) into
-    ``out_dir/reports/batch_id=N`` and its headline row into
+    the reports from the whole stored table, which ``read_metrics`` opens anew
+    so that rows landed since the start are in it, into ``out_dir/reports/batch_id=N`` and its headline row into
     ``out_dir/headline``.  A trigger with no new rows changes nothing, and a
     restart resumes from the checkpoint.  Returns the newest headline.
     """
@@ -145,7 +147,7 @@ def run_dashboard_on_arrival(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        headline = run_dashboard_refresh(spark, metrics_table, stop_words, batch_folder(f"{out_dir}/reports", batch_id))
+        headline = run_dashboard_refresh(spark, read_metrics(), stop_words, batch_folder(f"{out_dir}/reports", batch_id))
         write_batch(headline, root, batch_id)
 
     run_until_drained(metrics_stream.select("row_id"), f"{out_dir}/checkpoint", foreach_batch=refresh, **run)

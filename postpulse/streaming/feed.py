@@ -2,11 +2,10 @@
 
 Two flavors:
 
-* :func:`first_landing_stream` emits each post id once, from its first
-  landing (smallest ``fetch_seq``), and never forgets an id.  The seen ids
-  live in the state store, keyed by post id; a grouped pandas function
-  picks the smallest ``fetch_seq`` when one micro-batch holds several
-  landings of an id, which the built-in ``dropDuplicates`` does not.
+* :func:`run_first_landing` emits each post id once, from its first landing
+  (smallest ``fetch_seq``), and never forgets an id.  The rows it has written
+  are its memory: a micro-batch is reduced to one row per id and joined
+  against the stored ids, reading only that column.
 * :func:`bounded_dedup_stream` uses ``dropDuplicatesWithinWatermark`` on
   the landing time, so state for an id is dropped once the watermark has
   passed it; a repeat landing after that is emitted again.
@@ -14,14 +13,11 @@ Two flavors:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postpulse.functions.jsonlines import post_line
+from postpulse.operators.dedup import first_per_key
 from postpulse.plans.feed import RELAY_SCHEMA, in_community
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
@@ -33,38 +29,20 @@ DEDUP_SCHEMA = (
 )
 
 
-def first_landing_stream(feed_stream: DataFrame) -> DataFrame:
-    """Each post id once, from its first landing; seen ids never expire.
-
-    The per-id function is defined here rather than at module level so it
-    is shipped to the Python workers by value: they need pandas, not this
-    package, to run it.
-    """
-
-    def first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if len(pdf) > 1:
-                pdf = pdf.iloc[[int(pdf["fetch_seq"].to_numpy().argmin())]]
-            if best is None or pdf["fetch_seq"].iat[0] < best["fetch_seq"].iat[0]:
-                best = pdf
-        if best is not None:
-            state.update((int(best["fetch_seq"].iat[0]),))
-            yield best
-
-    return feed_stream.select(*DEDUP_COLUMNS).groupBy("post_id").applyInPandasWithState(
-        first_landing, DEDUP_SCHEMA, "fetch_seq long", "append", GroupStateTimeout.NoTimeout
-    )
+def unsent_posts(batch: DataFrame, sent_root: str, batch_id: int) -> DataFrame:
+    """First landings in a micro-batch of post ids that no earlier one wrote under ``sent_root``."""
+    sent = read_batches(batch.sparkSession, sent_root, "post_id string", below=batch_id).select("post_id")
+    return first_per_key(batch, "post_id", "fetch_seq", DEDUP_COLUMNS).join(sent, "post_id", "left_anti")
 
 
 def run_first_landing(spark: SparkSession, feed_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     """Append first landings to ``out_dir/sink``; rerunning resumes from ``out_dir/checkpoint``."""
-    run_until_drained(first_landing_stream(feed_stream), f"{out_dir}/checkpoint", sink_path=f"{out_dir}/sink", **run)
-    return spark.read.schema(DEDUP_SCHEMA).parquet(f"{out_dir}/sink")
+    root = f"{out_dir}/sink"
+    run_until_drained(
+        feed_stream, f"{out_dir}/checkpoint",
+        foreach_batch=lambda batch, i: write_batch(unsent_posts(batch, root, i), root, i), **run,
+    )
+    return read_batches(spark, root, DEDUP_SCHEMA).drop("batch_id")
 
 
 def stream_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,23 +75,21 @@ def run_stream_relay(
 ) -> DataFrame:
     """Relay one community's landed feed as a stream of JSON lines.
 
-    First landings per post id (state never expires) are encoded and each
+    First landings per post id (sent ids never expire) are encoded and each
     micro-batch is published twice, as rows under ``out_dir/sent`` and as
     wire text under ``out_dir/lines``, both keyed by the micro-batch id, so a
     restart neither repeats nor loses a line.  Returns every relayed row.
     """
-    firsts = first_landing_stream(in_community(feed_stream, community))
-    relayed = firsts.select(
-        "post_id", "fetch_seq", "title", "created_utc", F.col("selftext").alias("text"),
-        post_line("title", "created_utc", "selftext").alias("line"),
-    )
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/sent", batch_id)
+        relayed = unsent_posts(batch, f"{out_dir}/sent", batch_id).select(
+            "post_id", "fetch_seq", "title", "created_utc", F.col("selftext").alias("text"),
+            post_line("title", "created_utc", "selftext").alias("line"),
+        )
+        write_batch(relayed, f"{out_dir}/sent", batch_id)
         rows = read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).where(F.col("batch_id") == batch_id)
         stores.publish(spark, batch_folder(f"{out_dir}/lines", batch_id), lambda tmp: rows.select("line").write.text(tmp))
 
-    run_until_drained(relayed, f"{out_dir}/checkpoint", foreach_batch=sink, **run)
+    run_until_drained(in_community(feed_stream, community), f"{out_dir}/checkpoint", foreach_batch=sink, **run)
     return read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).drop("batch_id")
 
 

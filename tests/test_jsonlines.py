@@ -30,6 +30,14 @@ CASES = [
     ('{"title":"a","text":{"x":1}}', "rejected", (None, None, None)),
     ('{"title":"a",}', "rejected", (None, None, None)),
     ('{"title":"a"},{"title":"b"}', "rejected", (None, None, None)),
+    ('{"x":1,"x":2,"title":"a","text":"t"}', "ok", ("a", None, "t")),
+    ('{"title":"a","text":"t","title":"b"}', "ok", ("b", None, "t")),
+    ('{"title":"a","title":5}', "rejected", (None, None, None)),
+    ('{"title":"a"},"k":{"title":"b"}', "rejected", (None, None, None)),
+    ('{"title":"a"}],"x":[1', "rejected", (None, None, None)),
+    ("{'title':'a'}", "rejected", (None, None, None)),
+    ('{"created_utc":NaN}', "rejected", (None, None, None)),
+    ('  {"title":" a ","x":{"y":[1,{}]}}  ', "ok", (" a ", None, None)),
 ]
 
 

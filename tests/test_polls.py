@@ -94,3 +94,13 @@ def test_rows_after_last_poll_are_unseen(spark):
     polls_df = spark.createDataFrame([(7, ts(500))], "poll_id long, polled_at timestamp")
     got = {r["i"]: r["poll_id"] for r in assign_polls(rows_df, polls_df).collect()}
     assert got == {1: 7, 2: None}
+
+
+def test_one_poll_a_second_needs_no_shuffle_of_the_rows(spark):
+    polls = spark.createDataFrame([(i, ts(i)) for i in range(3000)], "poll_id long, polled_at timestamp")
+    rows = spark.createDataFrame([(i, ts(i * 7.3)) for i in range(400)], "i long, landed_at timestamp")
+    assigned = assign_polls(rows, polls)
+    assert "_salt" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+    times = [(i, ts(i)) for i in range(3000)]
+    got = {r["i"]: r["poll_id"] for r in assigned.collect()}
+    assert [got[i] for i in range(400)] == brute_force_assign([ts(i * 7.3) for i in range(400)], times)

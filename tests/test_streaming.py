@@ -178,13 +178,13 @@ def test_dashboard_refreshes_only_on_new_rows(spark, scratch):
     def table():
         return spark.read.schema(POLL_METRICS).option("pathGlobFilter", "*.parquet").parquet(landing)
 
-    first = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out).first()
+    first = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out).first()
     assert tuple(first) == (3, 2, 1, 6, "GME")
-    again = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out)
+    again = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out)
     assert read_batches(spark, f"{out}/headline", sd.HEADLINE_SCHEMA).count() == 1
     assert tuple(again.first()) == tuple(first)
     land(spark, landing, [(1, 5, 0, 0, 0, 0, 0, "TSLA TSLA TSLA")], POLL_METRICS, "b1")
-    third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table(), stop, out).first()
+    third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out).first()
     assert tuple(third) == (3, 2, 6, 11, "TSLA")
 
 

@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from postpulse.operators import wordcloud
 
 TOKEN = re.compile(r"\w[\w']*")
@@ -58,23 +60,23 @@ def test_cloud_terms_match_python(spark):
 
 
 def python_llr(c12, c1, c2, n):
-    def ll(k, m, x):
-        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (m - k)
-
+    """Twice the sum of observed * ln(observed / expected) over the four cells of the pair's table."""
     if n <= c1 or n <= c2:
         return 0.0
-    p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-    return -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+    cells = [
+        (c12, c1 * c2), (c1 - c12, c1 * (n - c2)), (c2 - c12, (n - c1) * c2), (n - c1 - c2 + c12, (n - c1) * (n - c2))
+    ]
+    return 2 * sum(o * math.log(o * n / e) for o, e in cells if o)
 
 
-def test_llr_score_matches_formula(spark):
+def test_llr_score_of_worked_examples(spark):
     from pyspark.sql import functions as F
 
-    cases = [(3, 5, 4, 100), (1, 1, 1, 2), (10, 10, 10, 1000), (2, 7, 3, 7)]
-    df = spark.createDataFrame(cases, "c long, a long, b long, n long")
+    # 3 ln 15 + 2 ln(2/4.8) + 1 ln(1/3.8) + 94 ln(94/91.2), doubled; two words that only occur together; no other words.
+    cases = {(3, 5, 4, 100): 15.7615, (1, 1, 1, 2): 4 * math.log(2), (2, 7, 3, 7): 0.0, (2, 4, 5, 10): 0.0}
+    df = spark.createDataFrame(list(cases), "c long, a long, b long, n long")
     got = [r[0] for r in df.select(wordcloud.llr_score(F.col("c"), F.col("a"), F.col("b"), F.col("n"))).collect()]
-    for g, case in zip(got, cases):
-        assert math.isclose(g, python_llr(*case), rel_tol=1e-9, abs_tol=1e-9)
+    assert got == pytest.approx(list(cases.values()), abs=1e-3)
 
 
 def test_phrases_take_counts_from_words(spark):
