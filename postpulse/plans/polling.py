@@ -122,6 +122,21 @@ METRICS_STORE_SCHEMA = (
 )
 
 
+STORED_FEATURES = ["landed_at", "created_date", "write_id", "created_utc", "text"]
+
+
+def metrics_past_mark(seen: DataFrame, start_mark: str) -> DataFrame:
+    """One metrics-store row per poll that has rows newer than the mark it starts from.
+
+    ``seen`` holds :func:`metrics_features` rows with their ``poll_id`` and ``polled_at``.
+    """
+    marks = poll_marks(seen, initial_mark=start_mark).select("poll_id", "mark", F.col("mark_after").alias("max_created_date"))
+    kept = seen.join(marks, "poll_id").where(F.col("created_date") > F.col("mark"))
+    metrics = aggregate_metrics(kept, ["poll_id", "polled_at", "max_created_date"])
+    out = metrics.join(joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"]), "poll_id")
+    return out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")])
+
+
 def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame, store: str) -> DataFrame:
     """Process every poll not yet in the metrics store at ``store`` and append its row.
 
@@ -145,15 +160,11 @@ def run_poll_metrics_etl(spark: SparkSession, raw: DataFrame, polls: DataFrame,
         last_at = F.timestamp_micros(F.lit(at))
         rows = rows.where(F.col("landed_at") >= last_at)
     # Entities are extracted where the rows are read; branches that need no text do not carry it.
-    features = metrics_features(rows, ["landed_at", "created_date", "write_id", "created_utc", "text"])
+    features = metrics_features(rows, STORED_FEATURES)
     seen = assign_polls(features, polls).where(F.col("poll_id").isNotNull())
     if at is not None:
         seen = seen.where(F.struct("polled_at", "poll_id") > F.struct(last_at, F.lit(poll_id).cast("long")))
-    marks = poll_marks(seen, initial_mark=start_mark).select("poll_id", "mark", F.col("mark_after").alias("max_created_date"))
-    kept = seen.join(marks, "poll_id").where(F.col("created_date") > F.col("mark"))
-    metrics = aggregate_metrics(kept, ["poll_id", "polled_at", "max_created_date"])
-    out = metrics.join(joined_text(kept, ["poll_id"], ["landed_at", "write_id", "created_utc"]), "poll_id")
-    stores.append_run(spark, store, out.select(*[c.split(" ")[0] for c in METRICS_STORE_SCHEMA.split(", ")]))
+    stores.append_run(spark, store, metrics_past_mark(seen, start_mark))
     return stores.read_runs(spark, store, METRICS_STORE_SCHEMA)
 
 
@@ -303,7 +314,7 @@ SELECT a.poll_id,
 FROM a JOIN m USING (poll_id) GROUP BY a.poll_id
 """
 
-MARK_METRICS_SQL = "WITH" + q.ASSIGNED + "," + q.MARKS + """
+_MARK_METRICS = q.MARKS + """
 , s AS (SELECT a.* FROM a JOIN m USING (poll_id) WHERE a.created_date > m.mark),""" + q.entity_counts("s", "poll_id") + f"""
 , base AS (SELECT poll_id, polled_at, max(created_date) AS max_created_date, count(*)::BIGINT AS posts,
                   {q.keyword_sums('text')} FROM s GROUP BY poll_id, polled_at)
@@ -313,6 +324,13 @@ SELECT base.poll_id, polled_at, max_created_date, posts, coalesce(ue.n, 0)::BIGI
 FROM base LEFT JOIN ue USING (poll_id) LEFT JOIN ce USING (poll_id) LEFT JOIN le USING (poll_id)
 """
 
+MARK_METRICS_SQL = "WITH" + q.ASSIGNED + "," + _MARK_METRICS
+
+# Each landing hour is a poll of its own.
+HOURLY_MARK_METRICS_SQL = """WITH a AS (
+    SELECT *, date_trunc('hour', landed_at) AS polled_at, epoch(date_trunc('hour', landed_at))::BIGINT AS poll_id FROM raw_posts
+),""" + _MARK_METRICS.replace("SELECT base.poll_id, polled_at,", "SELECT polled_at AS landed_hour,")
+
 STREAM_MARK_METRICS_SQL = "WITH mm AS (" + MARK_METRICS_SQL + """)
 SELECT poll_id, max_created_date, posts, mentioned_users, referenced_posts, urls_shared FROM mm
 """

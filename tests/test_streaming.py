@@ -202,3 +202,23 @@ def test_continuous_trigger_matches_drain(spark, scratch):
         spark, stream(spark, landing, WIRE_LINES), f"{scratch}/running", processing_time="1 second", run_seconds=15
     )
     assert sorted(map(tuple, running.collect())) == sorted(map(tuple, drained.collect()))
+
+
+def test_live_polls_keep_their_mark_over_a_restart(spark, scratch):
+    """Each landing hour is a poll; only dates above the mark count, also after a restart."""
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+
+    def row(hour, date, text):
+        return ("t", 0, text, f"2026-02-01 {date}", T0 + dt.timedelta(hours=hour, minutes=5), hour)
+
+    land(spark, landing, [row(0, "10:00:00", "/u/a"), row(0, "11:00:00", None), row(1, "11:00:00", "tie")], RAW_POSTS, "b0")
+    sp.run_live_polls(spark, stream(spark, landing, RAW_POSTS), out)
+    land(spark, landing, [row(2, "10:30:00", "late"), row(2, "12:00:00", "/u/b"), row(3, "12:30:00", "NVDA")], RAW_POSTS, "b1")
+    for _ in range(2):
+        found = sp.run_live_polls(spark, stream(spark, landing, RAW_POSTS), out).orderBy("polled_at").collect()
+        assert [(r.poll_id, r.max_created_date[11:], r.posts, r.post_text) for r in found] == [
+            (int(T0.timestamp()), "11:00:00", 2, " /u/a"),
+            (int(T0.timestamp()) + 7200, "12:00:00", 1, "/u/b"),
+            (int(T0.timestamp()) + 10800, "12:30:00", 1, "NVDA"),
+        ]
