@@ -24,6 +24,9 @@ RAW_POSTS = (
     "landed_at timestamp, write_id bigint"
 )
 
+# Readers' judgement of single landings of the feed.
+POST_LABELS = "fetch_seq bigint, sentiment string"
+
 # When the metrics job read the raw store.
 POLL_TIMES = "poll_id bigint, polled_at timestamp"
 
@@ -42,6 +45,7 @@ TABLE_SCHEMAS = {
     "wire_lines": WIRE_LINES,
     "raw_posts": RAW_POSTS,
     "poll_times": POLL_TIMES,
+    "post_labels": POST_LABELS,
     "poll_metrics": POLL_METRICS,
     "stop_words": STOP_WORDS,
     "watch_terms": WATCH_TERMS,
