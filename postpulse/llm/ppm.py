@@ -78,8 +78,12 @@ def stretches(texts: Iterable[pa.Scalar], hashes: WordHashes) -> Iterator[tuple[
 
 
 def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(inverse, np.concatenate(counts), len(found)).astype(np.int64)
+    """Distinct keys in ascending order with their summed counts."""
+    key = np.concatenate(keys)
+    order = np.argsort(key)
+    key = key[order]
+    firsts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[firsts], np.add.reduceat(np.concatenate(counts)[order], firsts)
 
 
 def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +104,7 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keys += [distinct, unseen]
                     counts += [total, np.zeros(len(unseen), np.int64)]
                     size += len(distinct) + len(unseen)
-                if size > 2 * len(keys[0]) + MERGED_KEYS:  # keeps the lists near the size of their union
+                if size > 1.5 * len(keys[0]) + MERGED_KEYS:  # keeps the lists near the size of their union
                     merged = _totals(keys, counts)
                     keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
             key, count = _totals(keys, counts)
@@ -174,7 +178,8 @@ def string_log10(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray) ->
 def _valuer(pairs):
     def values(group: pd.DataFrame) -> pd.DataFrame:
         key, count = group["key"].to_numpy(np.int64), group["n"].to_numpy(np.float64)
-        value = count if key[0] < 0 else string_log10(key.view(np.uint64), count, pairs.value)
+        # Single precision leaves zero bytes in each value, which shrinks the shuffle to the blocks.
+        value = count if key[0] < 0 else string_log10(key.view(np.uint64), count, pairs.value).astype(np.float32)
         return pd.DataFrame({"key": key, "value": value})
 
     return values
