@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.texts import plain, read
+from postpulse.session import new_workspace
 
 MOST_PARTS = 1000
 EXACT_DRAWS = 10**9
@@ -99,11 +100,12 @@ def shuffled_into_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
-    """All documents dealt into shards with equal row counts."""
+    """All documents dealt into written shards with equal row counts; sizes and checksums of the texts there."""
+    path = f"{new_workspace(spark, 'shards')}/documents"
+    dealt = shuffled_into_shards(read(spark, tables_dir, "documents"), shards)
+    dealt.write.option("compression", "zstd").parquet(path)
     text = plain(F.col("text")).cast("binary")
-    sized = read(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return shuffled_into_shards(sized, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return spark.read.parquet(path).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
