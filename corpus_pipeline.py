@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.bpe import tokenize
@@ -22,11 +22,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.where(score(F.col("text")) >= THRESHOLD)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key of each row's own: ids can be missing or stand for several texts."""
+    return F.xxhash64(docs.doc_id, docs.text)
+
+
 def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.groupBy("component_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest id, or any if no id is known."""
+    by_id = F.struct(docs.doc_id.isNull().alias("unknown"), docs.doc_id, row_key(docs).alias("row_key"))
+    groups = near_duplicates(docs.select(by_id.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    kept = groups.select(F.col("component_id.row_key").alias("kept_key")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("row_key"))
+    return rows.join(kept, rows.row_key == kept.kept_key, "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +50,9 @@ def unrepeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    held = contained_items(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(held, docs.doc_id.eqNullSafe(held.doc_id), "left_anti")
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    held = contained_items(keyed, read(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("held_key")).distinct()
+    return docs.join(held, row_key(docs) == held.held_key, "left_anti")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from postpulse.llm.texts import read
 
@@ -21,3 +25,28 @@ def test_stages_narrow_the_documents_and_end_in_tokens(spark, tables_dir):
     tokens = corpus_pipeline.run(spark, tables_dir)
     assert {r.doc_id for r in tokens.select("doc_id").collect()} == ids[-1]
     assert tokens.where("n_tokens <> octet_length(tokens) / 4").count() == 0
+
+
+# Made-up texts that have no words in common.
+DISTINCT = [" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "fir", "ash", "yew", "bay")]
+
+
+@pytest.fixture()
+def shared_ids(spark):
+    """Different texts without an id and with one id, a copy of one of them, and a repeated row."""
+    rows = [(None, DISTINCT[0]), (None, DISTINCT[1]), (None, DISTINCT[2]), (7, DISTINCT[3]), (7, DISTINCT[4]), (7, DISTINCT[5])]
+    return spark.createDataFrame([*rows, (3, DISTINCT[0]), (None, DISTINCT[1])], "doc_id bigint, text string")
+
+
+def test_near_duplicates_keep_different_texts_without_own_ids(spark, tables_dir, shared_ids):
+    kept = corpus_pipeline.one_per_group(spark, shared_ids, tables_dir)
+    ids = [3, None, None, 7, 7, 7]
+    assert Counter(map(tuple, kept.collect())) == Counter(zip(ids, DISTINCT, strict=True))
+
+
+def test_decontamination_drops_only_the_rows_that_hold_an_item(spark, scratch, shared_ids):
+    items = [(1, DISTINCT[1]), (2, DISTINCT[4])]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.uncontaminated(spark, shared_ids, scratch)
+    clean = [(None, DISTINCT[0]), (None, DISTINCT[2]), (7, DISTINCT[3]), (7, DISTINCT[5]), (3, DISTINCT[0])]
+    assert Counter(map(tuple, kept.collect())) == Counter(clean)
