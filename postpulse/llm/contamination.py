@@ -56,7 +56,8 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], width: int, threshold: float):
         hashes = WordHashes()
-        self.width, self.threshold = width, threshold
+        self.threshold = threshold
+        self.widths = sorted({min(width, len(words_of(text))) for _, text in items})
         self.ids = [item_id for item_id, _ in items]
         self.shingles = [np.unique(shingle_hashes(text, width, hashes)) for _, text in items]
         kept = [s[: sketch_size(len(s), threshold)] for s in self.shingles]
@@ -69,7 +70,7 @@ class ItemIndex:
 
     def search(self, text: str, hashes: WordHashes) -> list[tuple[int, float]]:
         """``(item id, containment)`` of every item the text holds."""
-        found = shingle_hashes(text, self.width, hashes)
+        found = np.concatenate([shingle_hashes(text, width, hashes) for width in self.widths])
         hits = np.unique(found[self.maybe[found >> np.uint64(64 - FILTER_BITS)]])
         first, last = np.searchsorted(self.sketch, hits), np.searchsorted(self.sketch, hits, "right")
         near = {int(o) for a, b in zip(first, last, strict=True) for o in self.owners[a:b]}
@@ -102,8 +103,8 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold
 
     Every document is compared with every item, in as many passes as the items
     fill blocks of ``BLOCK_SHINGLES`` words.  A shingle is ``width`` words in
-    lower case; an item with fewer words is one shingle.  Items without words
-    are found nowhere.  Null text counts as empty.  Repeated rows are reported
+    lower case; an item with fewer words is one shingle, found wherever these
+    words follow each other.  Items without words are found nowhere.  Null text counts as empty.  Repeated rows are reported
     each; empty tables give no rows.
     """
     context = docs.sparkSession.sparkContext
