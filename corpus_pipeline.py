@@ -15,6 +15,10 @@ from postpulse.llm.simhash import near_duplicates
 from postpulse.llm.texts import read
 from postpulse.session import new_workspace
 
+# In prose, passages of just over 50 words have about 300 bytes, and hardly any has under 200.
+SHORTEST_PASSAGE = 200
+PASSAGE_ANCHOR = 64
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -41,7 +45,7 @@ def unrepeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     A character that a cut leaves incomplete goes with the passage.
     """
-    cut = without_repeats(docs)
+    cut = without_repeats(docs, SHORTEST_PASSAGE, PASSAGE_ANCHOR)
     whole_characters = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_spans") > 0, whole_characters).otherwise(F.col("text").cast("string"))
     columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}

@@ -50,3 +50,13 @@ def test_decontamination_drops_only_the_rows_that_hold_an_item(spark, scratch, s
     kept = corpus_pipeline.uncontaminated(spark, shared_ids, scratch)
     clean = [(None, DISTINCT[0]), (None, DISTINCT[2]), (7, DISTINCT[3]), (7, DISTINCT[5]), (3, DISTINCT[0])]
     assert Counter(map(tuple, kept.collect())) == Counter(clean)
+
+
+def test_passages_of_just_over_fifty_words_are_removed(spark, tables_dir):
+    passage = " ".join(f"{w}{i}" for i in range(17) for w in ("so", "the", "old"))
+    rows = [(i, f"{DISTINCT[i]} {passage} {DISTINCT[i + 2]}", 0) for i in range(2)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    assert len(passage.split()) == 51 and len(passage) < 300
+    for r in corpus_pipeline.unrepeated(spark, made, tables_dir).collect():
+        assert "the" not in r.text and r.n_chars == len(r.text)
+        assert r.text.startswith(DISTINCT[r.doc_id][:-2]) and r.text.endswith(DISTINCT[r.doc_id + 2])
