@@ -45,9 +45,8 @@ def unrepeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     A character that a cut leaves incomplete goes with the passage.
     """
-    cut = without_repeats(docs, SHORTEST_PASSAGE, PASSAGE_ANCHOR)
-    whole_characters = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_spans") > 0, whole_characters).otherwise(F.col("text").cast("string"))
+    cut = without_repeats(docs, SHORTEST_PASSAGE, PASSAGE_ANCHOR, whole_characters=True)
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text").cast("string"))
     columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 

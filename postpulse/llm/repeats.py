@@ -172,7 +172,14 @@ def _by_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("doc_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
-def _cut(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int]:
+def _border(text: bytes, at: int, step: int) -> int:
+    """The nearest start of a UTF-8 character from ``at`` on, in the direction of ``step``."""
+    while 0 < at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def _cut(text: bytes, runs: list[dict] | None, length: int, whole_characters: bool) -> tuple[bytes, int]:
     """The text without every byte the runs cover, and the number of gaps."""
     if not runs:
         return text, 0
@@ -182,14 +189,17 @@ def _cut(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int]
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     opens = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
     gap_starts, gap_ends = starts[opens].tolist(), reach[np.append(opens[1:], len(starts)) - 1].tolist()
+    if whole_characters:
+        gap_starts, gap_ends = [_border(text, s, -1) for s in gap_starts], [_border(text, e, 1) for e in gap_ends]
     kept = [text[a:b] for a, b in zip([0, *gap_ends], [*gap_starts, len(text)], strict=True)]
     return b"".join(kept), len(gap_starts)
 
 
-def _remover(length: int):
+def _remover(length: int, whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [_cut(t, r, length) for t, r in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True)]
+            texts, runs = batch.column("text").to_pylist(), batch.column("runs").to_pylist()
+            cut = [_cut(t, r, length, whole_characters) for t, r in zip(texts, runs, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("text"), pa.array([c[0] for c in cut], pa.binary()), pa.array([c[1] for c in cut], pa.int64())],
                 ["doc", "text", "kept", "n_spans"],
@@ -198,13 +208,14 @@ def _remover(length: int):
     return run
 
 
-def without_repeats(docs: DataFrame, length: int = PASSAGE, anchor: int = ANCHOR) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = PASSAGE, anchor: int = ANCHOR, whole_characters: bool = False) -> DataFrame:
     """``docs`` as ``doc`` (all columns but the text), ``text``, ``kept`` and ``n_spans``.
 
     ``kept`` is the text as UTF-8 bytes without each byte that lies in a string
     of ``length`` bytes which also starts anywhere else in the table, the same
     document included.  Strings never cross documents and are judged on the
-    given texts, so every copy is removed.  ``n_spans`` counts the gaps.  Null
+    given texts, so every copy is removed.  With ``whole_characters`` a character
+    that a cut would split goes as a whole.  ``n_spans`` counts the gaps.  Null
     texts are empty; texts shorter than ``length`` stay whole.  Repeated rows
     repeat each other.  An empty table gives no rows.
     """
@@ -218,7 +229,7 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE, anchor: int = ANCHOR
     repeated = compared.where("repeated").union(_compared(windows)).select("doc_key", "start", "windows")
     joined = keyed.join(_by_document(repeated), "doc_key", "left")
     schema = keyed.select("doc", "text").schema.add("kept", "binary").add("n_spans", "long")
-    return joined.mapInArrow(_remover(length), schema)
+    return joined.mapInArrow(_remover(length, whole_characters), schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

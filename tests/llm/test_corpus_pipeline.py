@@ -60,3 +60,11 @@ def test_passages_of_just_over_fifty_words_are_removed(spark, tables_dir):
     for r in corpus_pipeline.unrepeated(spark, made, tables_dir).collect():
         assert "the" not in r.text and r.n_chars == len(r.text)
         assert r.text.startswith(DISTINCT[r.doc_id][:-2]) and r.text.endswith(DISTINCT[r.doc_id + 2])
+
+
+def test_removed_passages_take_no_replacement_characters_along(spark, tables_dir):
+    """Made-up damaged text: U+FFFD stands in the original, and the passage's ends share bytes with other characters."""
+    rows = [(1, "a\ufffdb \u00e9" + DISTINCT[0] * 2 + "\u00e9 c\ufffd", 0), (2, "d \u0129" + DISTINCT[0] * 2 + "\u00ea e", 0)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    found = {r.doc_id: r.text for r in corpus_pipeline.unrepeated(spark, made, tables_dir).collect()}
+    assert found == {1: "a\ufffdb  c\ufffd", 2: "d  e"}
