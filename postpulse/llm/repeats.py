@@ -29,7 +29,7 @@ ANCHOR = 256
 STRETCH = 100_000
 POSITION_BITS = np.uint64(24)
 
-RUN_SCHEMA = "doc_key bigint, start bigint, windows bigint, rank bigint, whole bigint, repeated boolean"
+RUN_SCHEMA = "doc_key bigint, start bigint, windows bigint, rank bigint, whole bigint, repeated boolean, open boolean"
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -90,12 +90,20 @@ def anchored_runs(pieces: list[bytes], length: int, anchor: int) -> Runs:
     return piece[begins], first - firsts[piece[begins]], last - first + 1, anchors[at[begins]], whole
 
 
+def _between(rank: np.ndarray, whole: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Those of ``rows`` whose ``whole`` is neither the lowest nor the highest of their rank."""
+    rows = rows[np.lexsort((whole[rows], rank[rows]))]
+    changes = rank[rows][1:] != rank[rows][:-1]
+    return rows[~(np.append(True, changes) | np.append(changes, True))] if len(rows) else rows
+
+
 def _run_rows(keys: np.ndarray, pieces: Iterator[tuple[int, int, bytes]], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """Runs of many ``(document, offset, bytes)`` pieces, combined before they are sent.
 
     Of runs that occur several times here, all are known to be repeated and one
-    is enough to tell the others elsewhere.  The rest get a rank of their own,
-    so that no rank gathers all copies of a large group in one task.
+    is enough to tell the others elsewhere.  Of different runs with one anchor,
+    all are known to be open and two are enough.  The rest get a rank of their
+    own, so that no rank gathers all copies of a large group in one task.
     """
     found: list[list[np.ndarray]] = []
 
@@ -120,9 +128,12 @@ def _run_rows(keys: np.ndarray, pieces: Iterator[tuple[int, int, bytes]], length
     repeated = copies[inverse] > 1
     spare = repeated.copy()
     spare[first] = False
-    rank[spare] = paired(paired(key[spare].view(np.uint64), start[spare].astype(np.uint64)), whole[spare])
-    columns = [key, start, windows, rank.view(np.int64), whole.view(np.int64), repeated]
-    names = ["doc_key", "start", "windows", "rank", "whole", "repeated"]
+    is_open = np.zeros_like(spare)
+    is_open[_between(rank, whole, first)] = True
+    own = spare | is_open
+    rank[own] = paired(paired(key[own].view(np.uint64), start[own].astype(np.uint64)), whole[own])
+    columns = [key, start, windows, rank.view(np.int64), whole.view(np.int64), repeated, is_open]
+    names = ["doc_key", "start", "windows", "rank", "whole", "repeated", "open"]
     for at in range(0, len(key), 50_000):
         yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 50_000]) for c in columns], names)
 
@@ -162,7 +173,7 @@ def _compared(runs: DataFrame) -> DataFrame:
     return (
         runs.withColumn("nth", F.row_number().over(same.orderBy("doc_key", "start")))
         .withColumn("repeated", F.col("repeated") | (F.count("*").over(same) > 1))
-        .withColumn("open", (F.min("whole").over(anchor) != F.max("whole").over(anchor)) & (F.col("nth") == 1))
+        .withColumn("open", F.col("open") | (F.min("whole").over(anchor) != F.max("whole").over(anchor)) & (F.col("nth") == 1))
         .where("repeated or open")
         .select("doc_key", "start", "windows", "repeated", "open")
     )
