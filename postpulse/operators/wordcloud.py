@@ -30,11 +30,21 @@ COLLOCATION_THRESHOLD = 30.0
 _FLOOR = 1e-10
 
 
-def cloud_token_lists(df: DataFrame, text_col: str) -> DataFrame:
-    """Per row, the cloud tokens in order, with "'s" removed and digit-only tokens dropped."""
+def kept_tokens(text_col: str) -> Column:
+    """The cloud tokens in order, with "'s" removed and digit-only tokens dropped."""
     stripped = F.transform(cloud_tokens(text_col), lambda t: F.regexp_replace(t, "'[sS]$", ""))
-    kept = F.filter(stripped, lambda t: ~t.rlike(r"^\p{Nd}+$") & (F.length(t) > 0))
-    return df.select(kept.alias("tokens"))
+    return F.filter(stripped, lambda t: ~t.rlike(r"^\p{Nd}+$") & (F.length(t) > 0))
+
+
+def followed(tokens: str) -> Column:
+    """Each token ``a`` of a list column with the token ``b`` after it, null at the end."""
+    rest = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    return F.arrays_zip(F.col(tokens).alias("a"), F.concat(rest, F.array(F.lit(None).cast("string"))).alias("b"))
+
+
+def cloud_token_lists(df: DataFrame, text_col: str) -> DataFrame:
+    """Per row, its :func:`kept_tokens`."""
+    return df.select(kept_tokens(text_col).alias("tokens"))
 
 
 def _not_stop(df: DataFrame, col: Column, stop_words: DataFrame, name: str) -> DataFrame:
@@ -49,11 +59,7 @@ def pair_counts(df: DataFrame, text_col: str) -> DataFrame:
     ``b``) and the adjacent-pair counts, so the text is tokenized once.
     """
     tokens = cloud_token_lists(df, text_col)
-    n = F.size("tokens")
-    following = F.concat(F.slice("tokens", 2, F.greatest(n - 1, F.lit(0))), F.array(F.lit(None).cast("string")))
-    pairs = tokens.where(n > 0).select(
-        F.explode(F.arrays_zip(F.col("tokens").alias("a"), following.alias("b"))).alias("p")
-    )
+    pairs = tokens.where(F.size("tokens") > 0).select(F.explode(followed("tokens")).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -193,7 +199,12 @@ def collocations(df: DataFrame, text_col: str, stop_words: DataFrame) -> DataFra
 
 def cloud_weights(df: DataFrame, text_col: str, stop_words: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Full cloud weights: words and phrases, phrase counts taken from their words."""
-    words, scored = _score_pairs(pair_counts(df, text_col), stop_words)
+    return pair_weights(pair_counts(df, text_col), stop_words, max_words)
+
+
+def pair_weights(pairs: DataFrame, stop_words: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """Full cloud weights from counted neighbours (``a, b, n``, see :func:`pair_counts`)."""
+    words, scored = _score_pairs(pairs, stop_words)
     phrases = scored.where("is_phrase")
     taken = phrases.select(F.explode(F.array("first", "second")).alias("term"), "count").groupBy("term").agg(
         F.sum("count").alias("_taken")

@@ -12,13 +12,17 @@ weighting each row with ``max(1, k)`` instead of copying its text k times.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.operators.dedup import collapse_copies
+from postpulse.operators.wordcloud import followed, kept_tokens, pair_weights
+from postpulse.operators.words import remove_stop_words, top_k
 from postpulse.operators.words import term_frequencies as count_terms
-from postpulse.operators.words import top_k
 from postpulse.plans import sqlparts as q
 from postpulse.plans.extraction import label_counts, top_words_sql
 from postpulse.session import new_workspace
@@ -70,7 +74,11 @@ def keyword_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticker_counts_of(metrics: DataFrame) -> DataFrame:
     """Occurrences per ticker over all post texts, ranked 1, 2, 3 (ties by ticker)."""
     exploded = metrics.select(F.explode(T.ticker_mentions("post_text")).alias("ticker"))
-    counts = exploded.groupBy("ticker").agg(F.count(F.lit(1)).alias("mentions"))
+    return ranked_tickers(exploded.groupBy("ticker").agg(F.count(F.lit(1)).alias("mentions")))
+
+
+def ranked_tickers(counts: DataFrame) -> DataFrame:
+    """``ticker`` and ``mentions`` with their rank."""
     # At most one row per watched ticker, so a single ordered window is tiny.
     order = Window.orderBy(F.col("mentions").desc(), F.col("ticker").asc())
     return counts.select("ticker", "mentions", F.row_number().over(order).alias("rank"))
@@ -136,25 +144,78 @@ def top_words_fanout(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return top_k(counts, k)
 
 
-def run_dashboard_refresh(spark: SparkSession, metrics: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
-    """Write every dashboard report under ``out_dir`` and return the headline row.
+COUNT_KEYS = ["kind", "a", "b"]
+COUNTS_SCHEMA = "kind string, a string, b string, n bigint"
+TOTALLED = ("urls_shared", "referenced_posts", "mentioned_users")
+
 
-    Reports: ``top_words``, ``wordcloud``, ``sentiment_counts`` and
-    ``ticker_counts``.  The headline row has the summed counts, total
-    reactions and the most mentioned ticker; an empty table gives no row.
-    The folder appears whole or not at all, so an interrupted refresh can be
-    run again; one that was published is returned as it is.
+def report_counts(metrics: DataFrame) -> DataFrame:
+    """Everything the dashboard's reports are made of, as counts that can be added up.
+
+    One row per ``kind, a, b`` with its count ``n``: summed columns (and ``rows``)
+    as ``total``, then ``sentiment`` labels, ``ticker`` and ``word`` occurrences,
+    and each word-cloud token with the one after it as ``pair``.  The text is read
+    and shuffled once for all of them.
     """
-    from postpulse.operators.wordcloud import cloud_weights
+    def entry(kind: str, a: Column, b: Column | None = None, n: Column | None = None) -> Column:
+        b = F.lit(None).cast("string") if b is None else b
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), (F.lit(1) if n is None else n).cast("long").alias("n"))
+
+    read = metrics.select(
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in TOTALLED], T.sentiment_label("post_text").alias("sentiment"),
+        T.ticker_mentions("post_text").alias("tickers"), T.word_tokens("post_text").alias("words"),
+        kept_tokens("post_text").alias("tokens"),
+    )
+    pairs = F.when(F.size("tokens") > 0, F.transform(followed("tokens"), lambda p: entry("pair", p["a"], p["b"])))
+    entries = F.concat(
+        F.array(
+            entry("total", F.lit("rows")), *[entry("total", F.lit(c), n=F.col(c)) for c in TOTALLED],
+            entry("sentiment", F.col("sentiment")),
+        ),
+        F.transform("tickers", lambda t: entry("ticker", t)),
+        F.transform("words", lambda w: entry("word", w)),
+        F.coalesce(pairs, F.array()),
+    )
+    return read.select(F.inline(entries)).groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
+
 
+def write_reports(spark: SparkSession, counts: DataFrame, stop_words: DataFrame, out_dir: str) -> None:
+    """Write ``top_words``, ``wordcloud``, ``sentiment_counts``, ``ticker_counts`` and ``headline``.
+
+    ``counts`` are :func:`report_counts`.  Each report reads only its own kind, and
+    all are written at the same time.
+    """
+    def of(kind: str, a: str, n: str) -> DataFrame:
+        return counts.where(F.col("kind") == kind).select(F.col("a").alias(a), F.col("n").alias(n))
+
+    totals = of("total", "total", "n").agg(*[
+        F.coalesce(F.sum(F.when(F.col("total") == c, F.col("n"))), F.lit(0)).alias(c) for c in ("rows", *TOTALLED)
+    ])
+    tickers = ranked_tickers(of("ticker", "ticker", "mentions"))
+    top = top_ticker_of(spark, tickers).select(F.col("ticker").alias("most_mentioned_stock"))
+    reports = {
+        "wordcloud": pair_weights(counts.where("kind = 'pair'").select("a", "b", "n"), stop_words),
+        "top_words": top_k(remove_stop_words(of("word", "word", "frequency"), stop_words), 10),
+        "sentiment_counts": of("sentiment", "sentiment", "row_count"),
+        "ticker_counts": tickers,
+        "headline": headline_totals(totals.where("rows > 0")).crossJoin(top),
+    }
+    write = inheritable_thread_target(spark)(lambda name: reports[name].write.parquet(f"{out_dir}/{name}"))
+    with ThreadPoolExecutor(len(reports)) as pool:
+        list(pool.map(write, reports))
+
+
+def run_dashboard_refresh(spark: SparkSession, metrics: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
+    """Write every dashboard report under ``out_dir`` from all ``metrics`` and return the headline row.
+
+    The headline row has the summed counts, total reactions and the most
+    mentioned ticker; an empty table gives no row.  The folder appears whole or
+    not at all, so an interrupted refresh can be run again; one that was published
+    is returned as it is.
+    """
     def write(tmp: str) -> None:
-        top_k(count_terms(metrics, "post_text", stop_words), 10).write.parquet(f"{tmp}/top_words")
-        cloud_weights(metrics, "post_text", stop_words).write.parquet(f"{tmp}/wordcloud")
-        label_counts(metrics, "post_text").write.parquet(f"{tmp}/sentiment_counts")
-        ticker_counts_of(metrics).write.parquet(f"{tmp}/ticker_counts")
-        ranked = spark.read.parquet(f"{tmp}/ticker_counts")
-        top = top_ticker_of(spark, ranked).select(F.col("ticker").alias("most_mentioned_stock"))
-        headline_totals(metrics).crossJoin(top).write.parquet(f"{tmp}/headline")
+        report_counts(metrics).write.partitionBy("kind").parquet(f"{tmp}/counts")
+        write_reports(spark, spark.read.schema(COUNTS_SCHEMA).parquet(f"{tmp}/counts"), stop_words, tmp)
 
     stores.publish(spark, out_dir, write)
     return spark.read.parquet(f"{out_dir}/headline")
@@ -163,20 +224,14 @@ def run_dashboard_refresh(spark: SparkSession, metrics: DataFrame, stop_words: D
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the dashboard as metrics rows arrive: every report, then the headline row.
 
-    The stored metrics table is read as a stream; each arrival rebuilds the
-    reports from the whole table.  The headline of the newest refresh is
-    returned.
+    The stored metrics table is read as a stream; each arrival adds its counts
+    to the stored ones, from which the reports are made.  The headline of the
+    newest refresh is returned.
     """
     from postpulse.streaming.dashboard import run_dashboard_on_arrival
 
-    out = new_workspace(spark, "dashboard")
-    return run_dashboard_on_arrival(
-        spark,
-        tables.read_stream(spark, tables_dir, "poll_metrics"),
-        lambda: tables.poll_metrics(spark, tables_dir),
-        tables.stop_words(spark, tables_dir),
-        out,
-    )
+    stream = tables.read_stream(spark, tables_dir, "poll_metrics")
+    return run_dashboard_on_arrival(spark, stream, tables.stop_words(spark, tables_dir), new_workspace(spark, "dashboard"))
 
 
 METRICS_COLUMNS = ("row_id", *METRIC_COUNT_COLUMNS, "post_text")

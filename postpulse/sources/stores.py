@@ -113,6 +113,11 @@ def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
 
 
+def stream_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The store at ``root`` as a stream of its published runs."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+
+
 # Keyed snapshots ----------------------------------------------------------
 
 _SNAPSHOT = "snapshot="

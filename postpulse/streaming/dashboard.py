@@ -12,15 +12,14 @@ vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.operators.words import remove_stop_words
+from postpulse.plans.dashboard import COUNT_KEYS, COUNTS_SCHEMA, report_counts, write_reports
 from postpulse.session import new_workspace
-from postpulse.sources import stores, tables
+from postpulse.sources import running, stores, tables
 from postpulse.streaming.common import batch_folder, run_until_drained, write_batch
 
 TOTALS_SCHEMA = "urls_referenced bigint, posts_referenced bigint, users_mentioned bigint, total_reactions bigint"
@@ -125,30 +124,26 @@ HEADLINE_SCHEMA = TOTALS_SCHEMA + ", most_mentioned_stock string"
 
 
 def run_dashboard_on_arrival(
-    spark: SparkSession,
-    metrics_stream: DataFrame,
-    read_metrics: Callable[[], DataFrame],
-    stop_words: DataFrame,
-    out_dir: str,
-    **run,
+    spark: SparkSession, metrics_stream: DataFrame, stop_words: DataFrame, out_dir: str, **run
 ) -> DataFrame:
     """Refresh every dashboard report whenever new metrics rows arrive.
 
-    ``metrics_stream`` signals arrivals; each micro-batch with rows rebuilds
-    the reports from the whole stored table, which ``read_metrics`` opens anew
-    so that rows landed since the start are in it, into ``out_dir/reports/batch_id=N`` and its headline row into
-    ``out_dir/headline``.  A trigger with no new rows changes nothing, and a
-    restart resumes from the checkpoint.  Returns the newest headline.
+    Each micro-batch adds the counts of its own rows to those under
+    ``out_dir/counts``; the reports in ``out_dir/reports/batch_id=N`` and the
+    headline row in ``out_dir/headline`` are made from these alone, so no stored
+    metrics row is read again.  A trigger with no new rows writes no report, and
+    a restart resumes from the checkpoint.  Returns the newest headline.
     """
-    from postpulse.plans.dashboard import run_dashboard_refresh
-
-    root = f"{out_dir}/headline"
+    root, counts = f"{out_dir}/headline", f"{out_dir}/counts"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        running.add(counts, batch_id, report_counts(batch), COUNT_KEYS, COUNTS_SCHEMA)
         if batch.isEmpty():
             return
-        headline = run_dashboard_refresh(spark, read_metrics(), stop_words, batch_folder(f"{out_dir}/reports", batch_id))
-        write_batch(headline, root, batch_id)
+        known = running.read(spark, counts, batch_id, COUNT_KEYS, COUNTS_SCHEMA)
+        reports = batch_folder(f"{out_dir}/reports", batch_id)
+        stores.publish(spark, reports, lambda tmp: write_reports(spark, known, stop_words, tmp))
+        write_batch(spark.read.parquet(f"{reports}/headline"), root, batch_id)
 
-    run_until_drained(metrics_stream.select("row_id"), f"{out_dir}/checkpoint", foreach_batch=refresh, **run)
+    run_until_drained(metrics_stream, f"{out_dir}/checkpoint", foreach_batch=refresh, **run)
     return latest_version(spark, root, HEADLINE_SCHEMA)

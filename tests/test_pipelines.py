@@ -66,7 +66,7 @@ def test_interrupted_refresh_can_run_again(spark, scratch, monkeypatch):
     metrics = spark.createDataFrame([(0, 1, 2, 3, 0, 0, 0, "GME moon")], TABLE_SCHEMAS["poll_metrics"])
     stop = spark.createDataFrame([("the",)], "word string")
     with monkeypatch.context() as patch:
-        patch.setattr(dashboard, "label_counts", None)
+        patch.setattr(dashboard, "pair_weights", None)
         with pytest.raises(TypeError):
             dashboard.run_dashboard_refresh(spark, metrics, stop, f"{scratch}/reports")
     assert tuple(dashboard.run_dashboard_refresh(spark, metrics, stop, f"{scratch}/reports").first()) == (3, 2, 1, 6, "GME")

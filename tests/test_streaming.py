@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
+from support import data_dir
 
+from postpulse.sources import running
 from postpulse.sources.schemas import FEED_POSTS, POLL_METRICS, RAW_POSTS, WIRE_LINES
 from postpulse.streaming import dashboard as sd
 from postpulse.streaming import feed as sf
@@ -174,20 +177,50 @@ def test_dashboard_refreshes_only_on_new_rows(spark, scratch):
     os.makedirs(landing)
     stop = spark.createDataFrame([("the",)], "word string")
     land(spark, landing, [(0, 1, 2, 3, 0, 0, 0, "GME GME AMC moon")], POLL_METRICS, "b0")
-
-    def table():
-        return spark.read.schema(POLL_METRICS).option("pathGlobFilter", "*.parquet").parquet(landing)
-
-    first = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out).first()
+    first = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), stop, out).first()
     assert tuple(first) == (3, 2, 1, 6, "GME")
-    again = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out)
+    again = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), stop, out)
     assert read_batches(spark, f"{out}/headline", sd.HEADLINE_SCHEMA).count() == 1
     assert tuple(again.first()) == tuple(first)
     land(spark, landing, [(1, 5, 0, 0, 0, 0, 0, "TSLA TSLA TSLA")], POLL_METRICS, "b1")
-    third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), table, stop, out).first()
+    third = sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), stop, out).first()
     assert tuple(third) == (3, 2, 6, 11, "TSLA")
 
 
+def test_refreshes_equal_a_rebuild_without_reading_old_rows(spark, scratch):
+    """After arrivals of random size, every report is that of the whole table; earlier rows are gone by then."""
+    from postpulse.plans.dashboard import run_dashboard_refresh
+    from postpulse.sources import tables
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    tables_dir = data_dir("sf0.01")
+    stop, metrics = tables.stop_words(spark, tables_dir), tables.poll_metrics(spark, tables_dir)
+    rows = sorted(metrics.collect(), key=lambda r: hash(r.row_id * 7919 % 1009))
+    cuts = [0, *sorted(random.Random(3).sample(range(1, len(rows)), 6)), len(rows)]
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        land(spark, landing, rows[start:end], POLL_METRICS, f"b{i}")
+        sd.run_dashboard_on_arrival(spark, stream(spark, landing, POLL_METRICS), stop, out)
+        os.rename(f"{landing}/b{i}.parquet", f"{scratch}/read-{i}")
+    run_dashboard_refresh(spark, metrics, stop, f"{scratch}/whole")
+    for report in ("headline", "top_words", "ticker_counts", "sentiment_counts", "wordcloud"):
+        newest = spark.read.parquet(f"{out}/reports/batch_id={len(cuts) - 2:010d}/{report}")
+        whole = spark.read.parquet(f"{scratch}/whole/{report}")
+        assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, whole.collect())), report
+        assert newest.count()
+
+
+def test_running_counts_lie_in_few_folders(spark, scratch):
+    keys, schema = ["kind", "a"], "kind string, a string, n bigint"
+    for arrival in range(11):
+        counts = spark.createDataFrame([("x", "every", 1), ("x", f"only {arrival}", arrival), ("y", None, 2)], schema)
+        for _ in range(2):  # a replayed arrival adds nothing
+            running.add(f"{scratch}/c", arrival, counts, keys, schema)
+        found = {(r.kind, r.a): r.n for r in running.read(spark, f"{scratch}/c", arrival, keys, schema).collect()}
+        assert found == {("x", "every"): arrival + 1, ("y", None): 2 * arrival + 2} | {("x", f"only {i}"): i for i in range(arrival + 1)}
+    assert running.covering(11) == [(10, 10), (8, 9), (0, 7)]
+
+
 def test_continuous_trigger_matches_drain(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
