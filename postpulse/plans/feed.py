@@ -16,7 +16,7 @@ from postpulse.functions.jsonlines import decode_post_lines, post_line
 from postpulse.functions.timefmt import utc_date_string, whole_seconds
 from postpulse.operators.dedup import first_per_key, latest_per_key
 from postpulse.session import new_workspace
-from postpulse.sources import stores, tables
+from postpulse.sources import keyed, stores, tables
 from postpulse.sources.schemas import FEED_POSTS
 
 DEFAULT_COMMUNITY = "wallstreetbets"
@@ -189,9 +189,8 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 def run_latest_upsert(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
     """Merge each batch into the keyed post table stored at ``table_root``."""
     for batch in batches:
-        current = stores.read_snapshot(spark, table_root, LATEST_SCHEMA)
-        stores.write_snapshot(spark, table_root, merge_latest(current, batch))
-    return stores.read_snapshot(spark, table_root, LATEST_SCHEMA)
+        keyed.merge(table_root, batch, "post_id", merge_latest, LATEST_SCHEMA)
+    return keyed.read(spark, table_root, LATEST_SCHEMA)
 
 
 def landing_day_batches(feed: DataFrame, days: int = 3) -> list[DataFrame]:

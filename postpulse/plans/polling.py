@@ -23,7 +23,7 @@ from postpulse.operators.polls import KEPT, LATE, TIE, assign_polls, poll_marks,
 from postpulse.plans import sqlparts as q
 from postpulse.plans.rawstore import after_mark
 from postpulse.session import new_workspace
-from postpulse.sources import stores, tables
+from postpulse.sources import keyed, stores, tables
 
 METRIC_NAMES = ("mentioned_users", "referenced_posts", "urls_shared", "nvidia_count", "aapl_count", "elon_count")
 
@@ -236,9 +236,8 @@ def merge_deliveries(current: DataFrame, batch: DataFrame) -> DataFrame:
 def run_metrics_upsert(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
     """Merge each batch of deliveries into the keyed table at ``table_root``; return the table."""
     for batch in batches:
-        current = stores.read_snapshot(spark, table_root, UPSERT_SCHEMA)
-        stores.write_snapshot(spark, table_root, merge_deliveries(current, batch))
-    return stores.read_snapshot(spark, table_root, UPSERT_SCHEMA)
+        keyed.merge(table_root, batch, "poll_id", merge_deliveries, UPSERT_SCHEMA)
+    return keyed.read(spark, table_root, UPSERT_SCHEMA)
 
 
 def poll_user_counts(seen_features: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stores the jobs write: the raw post store, the metrics table and keyed tables.
+"""Stores the jobs write: the raw post store and the metrics table.
 
 All stores are plain Parquet folders under a root the caller chooses.
 
@@ -6,10 +6,6 @@ All stores are plain Parquet folders under a root the caller chooses.
   fixed schema; reading a store that does not exist yet yields no rows.
 * Batches that must be written exactly once are published: written under a
   hidden staging folder and renamed into place, skipped if already there.
-* Keyed tables (latest post state, per-poll metrics) are kept as numbered
-  snapshots.  A merge reads the current snapshot, combines it with a batch
-  by key, and writes the next snapshot, so a merge never overwrites the
-  files it is reading and a failed merge leaves the previous snapshot whole.
 """
 
 from __future__ import annotations
@@ -116,35 +112,3 @@ def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def stream_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The store at ``root`` as a stream of its published runs."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-
-
-# Keyed snapshots ----------------------------------------------------------
-
-_SNAPSHOT = "snapshot="
-
-
-def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the snapshots written under ``root``, ascending."""
-    return sorted(int(n[len(_SNAPSHOT):]) for n in list_children(spark, root) if n.startswith(_SNAPSHOT))
-
-
-def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest snapshot of a keyed table; no rows when none was written."""
-    ids = snapshot_ids(spark, root)
-    if not ids:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(f"{root}/{_SNAPSHOT}{ids[-1]:08d}")
-
-
-def write_snapshot(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next snapshot of the keyed table at ``root``.
-
-    Fails when another writer took that snapshot first, since ``df`` was merged
-    without its rows.
-    """
-    ids = snapshot_ids(spark, root)
-    nxt = (ids[-1] + 1) if ids else 0
-    path = f"{root}/{_SNAPSHOT}{nxt:08d}"
-    if not publish(spark, path, lambda tmp: df.write.parquet(tmp)):
-        raise OSError(f"{path} was written by another job; merge again")
-    return path

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from postpulse.plans import dashboard, feed, polling, rawstore, wire
-from postpulse.sources import tables
+from postpulse.sources import keyed, tables
 
 T0 = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
 
@@ -86,3 +86,21 @@ def test_compaction_keeps_rows(spark, tables_dir, scratch):
     assert sorted(map(tuple, compacted.select(*cols).collect()), key=repr) == sorted(
         map(tuple, raw.select(*cols).collect()), key=repr
     )
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    """Deliveries made up for the test: one key touches one bucket of 64, and a replay changes no row."""
+    def merge(rows):
+        batch = spark.createDataFrame(rows, "poll_id long, posts long, users long, delivery long")
+        touched = keyed.merge(f"{scratch}/t", batch, "poll_id", polling.merge_deliveries, polling.UPSERT_SCHEMA)
+        table = keyed.read(spark, f"{scratch}/t", polling.UPSERT_SCHEMA)
+        return touched, {r.poll_id: (r.posts, r.deliveries) for r in table.collect()}, set(table.inputFiles())
+
+    assert merge([])[:2] == ([], {})
+    touched, rows, files = merge([(i, i, 0, 1) for i in range(500)])
+    assert len(touched) == 64 and rows == {i: (i, 1) for i in range(500)}
+    for _ in range(2):
+        touched, found, now = merge([(7, 70, 0, 2)])
+        assert len(touched) == 1 and found == rows | {7: (70, 2)}
+        assert len(files - now) == len(now - files) == 1
+    assert keyed.read(spark, f"{scratch}/none", polling.UPSERT_SCHEMA).count() == 0
