@@ -3,9 +3,8 @@
 Two flavors:
 
 * :func:`run_first_landing` emits each post id once, from its first landing
-  (smallest ``fetch_seq``), and never forgets an id.  The rows it has written
-  are its memory: a micro-batch is reduced to one row per id and joined
-  against the stored ids, reading only that column.
+  (smallest ``fetch_seq``), and never forgets an id.  Its memory is the state
+  store, which holds a few numbers per id and no post.
 * :func:`bounded_dedup_stream` uses ``dropDuplicatesWithinWatermark`` on
   the landing time, so state for an id is dropped once the watermark has
   passed it; a repeat landing after that is emitted again.
@@ -13,6 +12,9 @@ Two flavors:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from postpulse.operators.dedup import first_per_key
 from postpulse.plans.feed import RELAY_SCHEMA, in_community
 from postpulse.session import new_workspace
 from postpulse.sources import stores, tables
+from postpulse.sources.schemas import FEED_POSTS
 from postpulse.streaming.common import batch_folder, read_batches, run_until_drained, write_batch
 
 DEDUP_COLUMNS = ("post_id", "fetch_seq", "community", "title", "created_utc", "selftext")
@@ -29,19 +32,40 @@ DEDUP_SCHEMA = (
 )
 
 
-def unsent_posts(batch: DataFrame, sent_root: str, batch_id: int) -> DataFrame:
-    """First landings in a micro-batch of post ids that no earlier one wrote under ``sent_root``."""
-    sent = read_batches(batch.sparkSession, sent_root, "post_id string", below=batch_id).select("post_id")
-    return first_per_key(batch, "post_id", "fetch_seq", DEDUP_COLUMNS).join(sent, "post_id", "left_anti")
+def on_new_posts(
+    spark: SparkSession, feed_stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], **run
+) -> None:
+    """Call ``write(posts, batch_id)`` with the first landings of post ids never seen before.
+
+    ``feed_stream`` reads the landed files, filtered or not.  Per id, the state
+    holds its first landing's number and file, and the first and last micro-batch
+    it came in; in both at once, it is new.  Only files of new posts are then read
+    for the posts themselves, so neither the state nor a micro-batch carries
+    earlier ones.
+    """
+    landed = feed_stream.select(
+        "post_id", F.struct("fetch_seq", F.col("_metadata.file_path").alias("file")).alias("landing"),
+        F.current_timestamp().alias("arrival"),  # one time per micro-batch, kept if it is run again
+    )
+    seen = landed.groupBy("post_id").agg(
+        F.min("landing").alias("first"), F.min("arrival").alias("since"), F.max("arrival").alias("latest")
+    )
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where("since = latest").select("post_id", "first.*").persist()
+        files = [unquote(r.file) for r in new.select("file").distinct().collect()]
+        rows = spark.read.schema(FEED_POSTS).parquet(*files) if files else stores.empty_frame(spark, FEED_POSTS)
+        firsts = rows.join(new.drop("file"), ["post_id", "fetch_seq"], "left_semi")
+        write(first_per_key(firsts, "post_id", "fetch_seq", DEDUP_COLUMNS), batch_id)
+        new.unpersist()
+
+    run_until_drained(seen, checkpoint, foreach_batch=sink, output_mode="update", **run)
 
 
 def run_first_landing(spark: SparkSession, feed_stream: DataFrame, out_dir: str, **run) -> DataFrame:
     """Append first landings to ``out_dir/sink``; rerunning resumes from ``out_dir/checkpoint``."""
     root = f"{out_dir}/sink"
-    run_until_drained(
-        feed_stream, f"{out_dir}/checkpoint",
-        foreach_batch=lambda batch, i: write_batch(unsent_posts(batch, root, i), root, i), **run,
-    )
+    on_new_posts(spark, feed_stream, f"{out_dir}/checkpoint", lambda posts, i: write_batch(posts, root, i), **run)
     return read_batches(spark, root, DEDUP_SCHEMA).drop("batch_id")
 
 
@@ -80,8 +104,8 @@ def run_stream_relay(
     wire text under ``out_dir/lines``, both keyed by the micro-batch id, so a
     restart neither repeats nor loses a line.  Returns every relayed row.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        relayed = unsent_posts(batch, f"{out_dir}/sent", batch_id).select(
+    def send(posts: DataFrame, batch_id: int) -> None:
+        relayed = posts.select(
             "post_id", "fetch_seq", "title", "created_utc", F.col("selftext").alias("text"),
             post_line("title", "created_utc", "selftext").alias("line"),
         )
@@ -89,7 +113,7 @@ def run_stream_relay(
         rows = read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).where(F.col("batch_id") == batch_id)
         stores.publish(spark, batch_folder(f"{out_dir}/lines", batch_id), lambda tmp: rows.select("line").write.text(tmp))
 
-    run_until_drained(in_community(feed_stream, community), f"{out_dir}/checkpoint", foreach_batch=sink, **run)
+    on_new_posts(spark, in_community(feed_stream, community), f"{out_dir}/checkpoint", send, **run)
     return read_batches(spark, f"{out_dir}/sent", RELAY_SCHEMA).drop("batch_id")
 
 

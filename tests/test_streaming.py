@@ -56,6 +56,18 @@ def test_first_landing_dedup_across_batches_and_restart(spark, scratch):
     assert sf.run_first_landing(spark, stream(spark, landing, FEED_POSTS), out).count() == 4
 
 
+def test_dedup_remembers_ids_without_reading_sent_posts(spark, scratch):
+    landing, out = f"{scratch}/land ing", f"{scratch}/out"
+    os.makedirs(landing)
+    land(spark, landing, [feed_row("a", 2), feed_row("b", 1), feed_row("b", 1)], FEED_POSTS, "b0")
+    assert sf.run_first_landing(spark, stream(spark, landing, FEED_POSTS), out).count() == 2
+    os.rename(f"{out}/sink", f"{scratch}/sent")
+    os.rename(f"{landing}/b0.parquet", f"{scratch}/read")
+    land(spark, landing, [feed_row("b", 3), feed_row("a", 0), feed_row("c", 4)], FEED_POSTS, "b1")
+    again = sf.run_first_landing(spark, stream(spark, landing, FEED_POSTS), out)
+    assert [r.post_id for r in again.collect()] == ["c"]
+
+
 def test_bounded_dedup_forgets_old_ids(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     os.makedirs(landing)
@@ -237,6 +249,27 @@ def test_continuous_trigger_matches_drain(spark, scratch):
     assert sorted(map(tuple, running.collect())) == sorted(map(tuple, drained.collect()))
 
 
+def test_an_hour_that_arrives_in_parts_is_one_poll(spark, scratch):
+    """Three micro-batches and restarts share an hour; rows of a closed hour count in the open one."""
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+
+    def row(minute, second, text):
+        return ("t", 0, text, f"2026-02-01 10:00:{second:02d}", T0 + dt.timedelta(minutes=minute), minute)
+
+    def polled():
+        found = sp.run_live_polls(spark, stream(spark, landing, RAW_POSTS), out).orderBy("polled_at").collect()
+        return [(r.poll_id - int(T0.timestamp()), r.max_created_date[-2:], r.posts, r.mentioned_users, r.post_text) for r in found]
+
+    land(spark, landing, [row(5, 1, "/u/a"), row(61, 3, "/u/a")], RAW_POSTS, "b0")
+    assert polled() == [(0, "01", 1, 1, "/u/a"), (3600, "03", 1, 1, "/u/a")]
+    land(spark, landing, [row(63, 2, "/u/a /u/b"), row(64, 1, "not newer than the hour before")], RAW_POSTS, "b1")
+    land(spark, landing, [row(9, 4, "landed before, seen now")], RAW_POSTS, "b2")
+    land(spark, landing, [row(130, 4, "a tie"), row(131, 5, "NVDA")], RAW_POSTS, "b3")
+    expected = [(0, "01", 1, 1, "/u/a"), (3600, "04", 3, 2, "landed before, seen now /u/a /u/a /u/b"), (7200, "05", 1, 0, "NVDA")]
+    assert polled() == polled() == expected
+
+
 def test_live_polls_keep_their_mark_over_a_restart(spark, scratch):
     """Each landing hour is a poll; only dates above the mark count, also after a restart."""
     landing, out = f"{scratch}/landing", f"{scratch}/out"
