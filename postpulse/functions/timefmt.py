@@ -15,6 +15,8 @@ DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Seconds around the epoch that a timestamp can hold, about 290,000 years each way.
 MOST_SECONDS = 9_200_000_000_000
+# From 0001-01-01 00:00:00 to 9999-12-31 23:59:59.
+FOUR_DIGIT_YEARS = (-62_135_596_800, 253_402_300_799)
 
 
 def _epoch_ntz() -> Column:
@@ -42,8 +44,12 @@ def utc_timestamp_ntz(seconds) -> Column:
 
 
 def utc_date_string(seconds) -> Column:
-    """Whole epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC."""
-    return F.date_format(utc_timestamp_ntz(seconds), DATE_FORMAT)
+    """Whole epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC; null outside the years 0001 to 9999.
+
+    Other years need more digits or a sign, which would break the order of the strings.
+    """
+    s = _col(seconds)
+    return F.date_format(utc_timestamp_ntz(F.when(s.between(*FOUR_DIGIT_YEARS), s)), DATE_FORMAT)
 
 
 def utc_date(seconds) -> Column:

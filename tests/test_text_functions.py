@@ -110,7 +110,7 @@ def test_any_epoch_number_formats_without_error(spark):
     from postpulse.functions.timefmt import utc_date_string
 
     want = {0: "1970-01-01 00:00:00", -1: "1969-12-31 23:59:59", 1704067200: "2024-01-01 00:00:00", None: None}
-    want |= {1704067200000: "+55969-09-28 00:00:00", 2**63 - 1: None, -(2**63): None}
+    want |= {253402300799: "9999-12-31 23:59:59", 253402300800: None, 1704067200000: None, 2**63 - 1: None, -(2**63): None}
     rows = spark.createDataFrame([(s,) for s in want], "s bigint").select("s", utc_date_string("s").alias("d"))
     assert {r.s: r.d for r in rows.collect()} == want
 
