@@ -83,17 +83,14 @@ def _above(count: Column | int):
     return F.ceil(count / SPAN) if isinstance(count, Column) else -(-count // SPAN)
 
 
-def _largest(nodes: DataFrame) -> int:
-    return nodes.agg(F.max("n")).first()[0] or 0
-
-
-def grow(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def grow(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Hash the trees of ``tree, n, rank, digest`` (``n`` nodes each) up to their roots.
 
-    Returns the roots (``tree, digest``) and the records by digest
-    (``digest, records``).  Each step writes what it has built, 1/81 of the step before.
+    Returns the roots (``tree, digest``) and, from the lowest levels up, tables of
+    the records by digest (``digest, records``).  Each step writes what it has
+    built, 1/81 of the step before.
     """
-    store, largest = [], _largest(nodes)
+    stores, largest = [], nodes.agg(F.max("n")).first()[0] or 0
     nodes = nodes.select("tree", "n", "rank", "digest")
     while largest > 1:
         alone = F.col("n") <= SPAN
@@ -104,12 +101,9 @@ def grow(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Equal rows make equal nodes, of which one record is enough.
         records = F.map_from_entries(F.array_distinct("top.records")).alias("records")
         built = saved(built.select("tree", "n", "rank", F.col("top.nodes")[0].alias("digest"), records))
-        store.append(built.where(F.size("records") > 0).select("digest", "records"))
+        stores.append(built.where(F.size("records") > 0).select("digest", "records"))
         nodes, largest = built.select("tree", _above(F.col("n")).alias("n"), "rank", "digest"), _above(largest)
-    records = store[0] if store else nodes.select("digest", F.lit(None).cast(RECORDS).alias("records")).limit(0)
-    for more in store[1:]:
-        records = records.union(more)
-    return nodes.select("tree", "digest"), records.dropDuplicates(["digest"])
+    return nodes.select("tree", "digest"), stores
 
 
 def _descent(top: Column, records: Column, rank: Column, n: Column) -> Column:
@@ -131,26 +125,29 @@ def _descent(top: Column, records: Column, rank: Column, n: Column) -> Column:
     return F.aggregate(levels, start, step)
 
 
-def descend(requests: DataFrame, roots: DataFrame, store: DataFrame, largest: int) -> DataFrame:
+def descend(requests: DataFrame, roots: DataFrame, stores: list[DataFrame]) -> DataFrame:
     """``requests`` (``tree, n, rank`` and more) with the ``digest`` found at their rank and its ``path``.
 
     ``roots`` has ``tree, digest, path``, where ``path`` leads on from the tree's
     root.  Requests below one segment descend together: the levels above see each
     segment once.
     """
-    if largest <= 1:
+    if not stores:
         return requests.join(roots, "tree")
     others = [c for c in requests.columns if c not in ("tree", "n", "rank")]
     segments = requests.groupBy("tree", "n", F.expr(f"rank div {SPAN}").alias("segment")).agg(
         F.collect_list(F.struct("rank", *others)).alias("asked")
     )
     tops = segments.select("tree", _above(F.col("n")).alias("n"), F.col("segment").alias("rank"))
-    tops = descend(tops, roots, store, _above(largest)).select("tree", F.col("rank").alias("segment"), "digest", "path")
-    # A tree of one node has no records: its root is the node.
-    known = tops.join(store, "digest", "left").withColumnRenamed("digest", "top").withColumnRenamed("path", "onward")
-    asked = segments.join(known, ["tree", "segment"]).select("*", F.explode("asked").alias("one"))
-    found = asked.withColumn("found", _descent(F.col("top"), F.col("records"), F.col("one.rank"), F.col("n")))
-    return found.select(
+    tops = saved(descend(tops, roots, stores[1:]).select("tree", F.col("rank").alias("segment"), "digest", "path"))
+    # A tree of one node has no records: its root is the node.  Equal segments share theirs.
+    known = tops.join(stores[0].dropDuplicates(["digest"]), "digest", "left").withColumnRenamed("digest", "top").withColumnRenamed("path", "onward")
+    # Descending before the rows part keeps the records from being copied for each of them.
+    found = F.transform("asked", lambda one: F.struct(
+        one.alias("one"), _descent(F.col("top"), F.col("records"), one["rank"], F.col("n")).alias("found")
+    ))
+    rows = segments.join(known, ["tree", "segment"]).select("tree", "n", "onward", F.inline(found))
+    return rows.select(
         "tree", "n", "one.*", F.col("found.digest").alias("digest"), F.concat("found.path", "onward").alias("path")
     )
 
@@ -180,19 +177,20 @@ def proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
         placed.join(trees, F.col(group).eqNullSafe(F.col("tree_group")))
         .withColumn("rank", F.col("position") - F.col("tree")).drop("position", "tree_group")
     )
-    subroots, leaf_store = grow(ranked.withColumnRenamed("leaf", "digest"))
+    subroots, leaf_stores = grow(ranked.withColumnRenamed("leaf", "digest"))
     groups = numbered(subroots, ["tree"])
     groups = saved(groups.select(
         F.lit(0).alias("tree"), F.lit(groups.count()).alias("n"), F.col("position").alias("rank"),
         "digest", F.col("tree").alias("group_tree"),
     ))
-    top, group_store = grow(groups)
+    top, group_stores = grow(groups)
     tops = top.select("tree", "digest", F.array().cast(PATH).alias("path"))
-    entered = descend(groups.drop("digest"), tops, group_store, _largest(groups))
+    entered = descend(groups.drop("digest"), tops, group_stores)
     entered = saved(entered.select(F.col("group_tree").alias("tree"), "digest", "path"))
-    found = descend(ranked, entered, leaf_store, _largest(ranked))
+    found = descend(ranked, entered, leaf_stores)
     ends = entered.select("tree", F.col("digest").alias("subroot"))
-    return found.join(ends, "tree").crossJoin(top.select(F.col("digest").alias("root"))).drop("tree", "n", "rank", "digest")
+    root = top.select(F.col("digest").alias("root"))  # a single row
+    return found.join(ends, "tree").crossJoin(F.broadcast(root)).drop("tree", "n", "rank", "digest")
 
 
 def audited(documents: DataFrame) -> DataFrame:
