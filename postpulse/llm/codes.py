@@ -25,6 +25,8 @@ SCALE = 1024
 PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
+TOGETHER = 128
+STEP = 32
 LARGEST = np.iinfo(np.int64).max
 
 
@@ -51,24 +53,41 @@ def as_parts(units: pa.ListArray, parts: int) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index and squared distance of each point's nearest entry; of equal ones the lowest index."""
+    """Index and squared distance of each point's nearest entry; of equal ones the lowest index.
+
+    Points with close sums move outward together, some entries at a time, until
+    no side can hold a better entry for any of them.
+    """
     width = max(1, points.shape[1])
     index = np.argsort(entries.sum(axis=1), kind="stable")
     entries = entries[index]
-    sums, own = entries.sum(axis=1), points.sum(axis=1)
+    sums, lengths = entries.sum(axis=1), (entries**2).sum(axis=1)
     best, found = np.full(len(points), LARGEST // width), np.full(len(points), len(entries))
-    above = np.searchsorted(sums, own)
-    sides = {1: (np.arange(len(points)), above), -1: (np.arange(len(points)), above - 1)}
-    while any(len(rows) for rows, _ in sides.values()):
-        for step, (rows, at) in sides.items():
-            inside = (at >= 0) & (at < len(entries))
-            rows, at = rows[inside], at[inside]
-            near = (sums[at] - own[rows]) ** 2 <= best[rows] * width
-            rows, at = rows[near], at[near]
-            distance = ((points[rows] - entries[at]) ** 2).sum(axis=1)
-            better = (distance < best[rows]) | ((distance == best[rows]) & (index[at] < found[rows]))
-            best[rows[better]], found[rows[better]] = distance[better], index[at[better]]
-            sides[step] = rows, at + step
+    order = np.argsort(points.sum(axis=1))
+    for at in range(0, len(points), TOGETHER):
+        rows = order[at:at + TOGETHER]
+        group = points[rows]
+        own, length = group.sum(axis=1), (group**2).sum(axis=1)
+        low = high = int(np.searchsorted(sums, own[len(own) // 2]))
+        distance, chosen = best[rows], found[rows]
+
+        def open_side(total: int, beyond: np.ndarray) -> bool:
+            """Whether an entry of this sum, or one further out, can be as near as the best so far."""
+            return bool((~beyond | ((own - total) ** 2 <= distance * width)).any())
+
+        while True:
+            below = low > 0 and open_side(sums[low - 1], own >= sums[low - 1])
+            above = high < len(sums) and open_side(sums[high], own <= sums[high])
+            if not below and not above:
+                break
+            for start, end in ([(max(0, low - STEP), low)] if below else []) + ([(high, high + STEP)] if above else []):
+                apart = length[:, None] + lengths[start:end] - 2 * (group @ entries[start:end].T)
+                nearest_here = apart.min(axis=1)
+                lowest = np.where(apart == nearest_here[:, None], index[start:end], len(index)).min(axis=1)
+                better = (nearest_here < distance) | ((nearest_here == distance) & (lowest < chosen))
+                distance, chosen = np.where(better, nearest_here, distance), np.where(better, lowest, chosen)
+            low, high = max(0, low - STEP) if below else low, min(len(sums), high + STEP) if above else high
+        best[rows], found[rows] = distance, chosen
     return found, best
 
 
