@@ -1,10 +1,11 @@
 """Sentiment of post bodies, learned from readers' labels.
 
 Readers judge a post by the words that lean one way.  The model finds the words
-that clearly favour positive or negative posts, scores a text by how many more
-of one kind than of the other it holds, and places the cut-offs where most
-labels come out right.  Training is a word count over all labelled posts;
-scoring is one projection.
+that clearly favour positive or negative posts, scores a text by the balance of
+both kinds in it, and places the cut-offs where most labels come out right.
+The balance is a share, so many posts joined into one text are judged like a
+single one.  Training is a word count over all labelled posts; scoring is one
+projection.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ LEANING_TOKENS = r"[\p{L}\p{N}_']+|\p{So}"
 MIN_LEAN = 4.0
 MAX_WORDS = 1_000
 MAX_SCORE = 20
+# Words that a text is taken to hold besides its own, half of each kind: one word alone proves little.
+PRIOR_WORDS = 2
 
 
 def leaning_tokens(text) -> Column:
@@ -39,13 +42,14 @@ class SentimentModel:
     positive_from: int = 1
 
     def score(self, text) -> Column:
-        """Positive minus negative words of a text, repeats included."""
+        """Positive minus negative words as a share of both, in whole steps from ``-MAX_SCORE`` to ``MAX_SCORE``."""
         tokens = leaning_tokens(text)
 
         def held(words: tuple[str, ...]) -> Column:
             return F.size(F.filter(tokens, lambda w: w.isin(*words))) if words else F.lit(0)
 
-        return held(self.positive_words) - held(self.negative_words)
+        positive, negative = held(self.positive_words), held(self.negative_words)
+        return F.round(MAX_SCORE * (positive - negative) / (positive + negative + PRIOR_WORDS)).cast("int")
 
     def label(self, text) -> Column:
         """``positive``, ``negative`` or ``neutral``; null text is empty."""
@@ -93,6 +97,6 @@ def train_sentiment(labelled: DataFrame) -> SentimentModel:
     known = labelled.where(F.col("sentiment").isin(*SENTIMENT_LABELS))
     words = leaning_words(known).orderBy(F.abs("lean").desc(), "word").limit(MAX_WORDS).collect()
     model = SentimentModel(tuple(w.word for w in words if w.lean > 0), tuple(w.word for w in words if w.lean < 0))
-    score = F.greatest(F.lit(-MAX_SCORE), F.least(F.lit(MAX_SCORE), model.score("text")))
-    counts = {(r.score, r.sentiment): r["count"] for r in known.groupBy(score.alias("score"), "sentiment").count().collect()}
+    scored = known.groupBy(model.score("text").alias("score"), "sentiment").count()
+    counts = {(r.score, r.sentiment): r["count"] for r in scored.collect()}
     return SentimentModel(model.positive_words, model.negative_words, *best_cutoffs(counts))

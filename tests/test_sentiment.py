@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from support import data_dir
 
@@ -33,6 +34,21 @@ def test_shares_per_ticker_on_withheld_labels(spark, scratch):
     assert compared
 
 
+def test_joined_texts_are_judged_like_their_posts(spark):
+    """Posts of one label are joined into texts of 1 to 300 posts; the share judged right does not fall."""
+    tables_dir = data_dir("sf0.1")
+    labels, feed = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("post_labels", "feed_posts"))
+    posts = labels.join(feed.dropDuplicates(["fetch_seq"]), "fetch_seq").select("fetch_seq", "sentiment", F.col("selftext").alias("text"))
+    learned = F.pmod(F.xxhash64("fetch_seq"), F.lit(2)) == 0
+    model = train_sentiment(posts.where(learned))
+    for size in (1, 10, 300):
+        texts = F.floor(F.rank().over(Window.partitionBy("sentiment").orderBy("fetch_seq")) / size)
+        joined = posts.where(~learned).withColumn("n", texts).groupBy("sentiment", "n").agg(F.array_join(F.collect_list("text"), " ").alias("text"))
+        judged = joined.groupBy("sentiment").agg(F.avg((model.label("text") == F.col("sentiment")).cast("int")).alias("right"))
+        shares = {r.sentiment: r.right for r in judged.collect()}
+        assert len(shares) == 3 and min(shares.values()) > 0.85, (size, shares)
+
+
 def test_without_labels_all_texts_are_neutral(spark):
     labelled = spark.createDataFrame([("up", "unsure"), (None, None)], "text string, sentiment string")
     model = train_sentiment(labelled)
