@@ -37,16 +37,13 @@ RULES = (
     Rule("upper-case share", "try_divide(n_upper, word_chars)", most=0.5),
 )
 
-# Words found in three-word windows that occur at least twice.  Each window
-# becomes one number, its hash in the upper bits and its position in the lower
-# `bits`, so that equal windows are neighbours after a plain sort.
+# Words found in three-word windows that occur at least twice.  Windows are
+# sorted by hash, which makes equal ones neighbours, and keep their position.
 WINDOWS = """transform(slice(hashes, 1, greatest(n_words - 2, 0)),
-    (h, i) -> shiftleft(xxhash64(h, hashes[i + 1], hashes[i + 2]), bits) + i)"""
+    (h, i) -> struct(xxhash64(h, hashes[i + 1], hashes[i + 2]) as hash, i as at))"""
 REPEATED = """filter(windows, (w, i) ->
-    shiftrightunsigned(w, bits) <=> shiftrightunsigned(get(windows, i - 1), bits)
-    or shiftrightunsigned(w, bits) <=> shiftrightunsigned(get(windows, i + 1), bits))"""
-COVERED = """size(array_distinct(flatten(transform(repeated,
-    w -> transform(array(0, 1, 2), k -> (w & (shiftleft(1L, bits) - 1)) + k)))))"""
+    w.hash <=> get(windows, i - 1).hash or w.hash <=> get(windows, i + 1).hash)"""
+COVERED = "size(array_distinct(flatten(transform(repeated, w -> array(w.at, w.at + 1, w.at + 2)))))"
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -72,11 +69,10 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(f"size(filter(words, w -> lower(w) in ({stop_words})))").cast("long").alias("n_stop_words"),
         F.expr("transform(words, w -> xxhash64(w))").alias("hashes"),
-        F.expr("length(bin(size(words)))").alias("bits"),
     )
     windows = counted.withColumn("windows", F.sort_array(F.expr(WINDOWS))).drop("hashes")
     repeated = windows.withColumn("repeated", F.expr(REPEATED)).drop("windows")
-    return repeated.withColumn("n_repeat_words", F.expr(COVERED).cast("long")).drop("repeated", "bits")
+    return repeated.withColumn("n_repeat_words", F.expr(COVERED).cast("long")).drop("repeated")
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
