@@ -43,9 +43,12 @@ def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return name
 
 
-def ranks(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all strings of ``anchor`` and of ``length`` bytes, by doubling from single bytes."""
-    name, size, anchors = paired(data.astype(np.uint64) + np.uint64(1), np.uint64(length)), 1, None
+def ranks(data: np.ndarray, length: int, anchor: int, family: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all strings of ``anchor`` and of ``length`` bytes, by doubling from single bytes.
+
+    Different families give names that are independent of each other.
+    """
+    name, size, anchors = paired(data.astype(np.uint64) + np.uint64(family), np.uint64(length)), 1, None
     while size < length:
         for target in (anchor, length):
             if size <= target < 2 * size:
@@ -73,12 +76,15 @@ def anchored_runs(pieces: list[bytes], length: int, anchor: int) -> Runs:
     Every piece has at least ``length`` bytes.
     """
     sizes = np.array([len(p) for p in pieces])
-    anchors, full = ranks(np.frombuffer(b"".join(pieces), np.uint8), length, anchor)
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    anchors, full = ranks(data, length, anchor)
     firsts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
     piece = np.repeat(np.arange(len(pieces)), counts)
     window = np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
     if anchor == length:
-        return piece, window - firsts[piece], np.ones_like(window), full[window], np.zeros_like(full[window])
+        # One name in 64 bits is not enough to tell all windows of a very large corpus apart.
+        second = ranks(data, length, anchor, family=1000)[1]
+        return piece, window - firsts[piece], np.ones_like(window), full[window], second[window]
     # The position in the lower bits makes the leftmost of equal names the anchor.
     placed = (anchors >> POSITION_BITS << POSITION_BITS) | np.arange(len(anchors), dtype=np.uint64)
     at = (sliding_lowest(placed, length - anchor + 1)[window] & np.uint64((1 << 24) - 1)).astype(np.int64)
@@ -124,8 +130,12 @@ def _run_rows(keys: np.ndarray, pieces: Iterator[tuple[int, int, bytes]], length
     if not found:
         return
     key, start, windows, rank, whole = (np.concatenate(column) for column in zip(*found, strict=True))
-    _, first, inverse, copies = np.unique(paired(rank, whole), return_index=True, return_inverse=True, return_counts=True)
-    repeated = copies[inverse] > 1
+    order = np.lexsort((whole, rank))
+    changes = (np.diff(rank[order]) != 0) | (np.diff(whole[order]) != 0)
+    heads = np.flatnonzero(np.append(True, changes))
+    first, copies = order[heads], np.diff(heads, append=len(order))
+    repeated = np.empty(len(order), bool)
+    repeated[order] = np.repeat(copies > 1, copies)
     spare = repeated.copy()
     spare[first] = False
     is_open = np.zeros_like(spare)
@@ -237,7 +247,7 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE, anchor: int = ANCHOR
     compared = saved(_compared(runs))
     # Both joins read the same columns of the documents, so their shuffle is shared.
     windows = keyed.join(_by_document(compared.where("open")), "doc_key").mapInArrow(_open_windows(length), RUN_SCHEMA)
-    repeated = compared.where("repeated").union(_compared(windows)).select("doc_key", "start", "windows")
+    repeated = compared.union(_compared(windows)).where("repeated").select("doc_key", "start", "windows")
     joined = keyed.join(_by_document(repeated), "doc_key", "left")
     schema = keyed.select("doc", "text").schema.add("kept", "binary").add("n_spans", "long")
     return joined.mapInArrow(_remover(length, whole_characters), schema)
