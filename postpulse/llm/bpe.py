@@ -15,15 +15,16 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.texts import plain, read
 
-STRETCH_CHARS = 2_000_000
-CACHED_WORDS = 600_000
+STRETCH_BYTES = 2_000_000
+CACHED_WORDS = 400_000
 
 
 def byte_symbols() -> list[str]:
@@ -130,27 +131,27 @@ class WordBpe:
                             heapq.heappush(active, new)
                         places[new].append(place)
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+    def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        stretch, size = [], 0
-        for text in texts:
-            stretch.append(self.words(text))
-            size += len(text)
-            if size >= STRETCH_CHARS:
-                yield from self._encode_stretch(stretch)
-                stretch, size = [], 0
-        yield from self._encode_stretch(stretch)
-
-    def _encode_stretch(self, stretch: list[list[str]]) -> Iterator[bytes]:
-        self.learn(set().union(*stretch))
-        for words in stretch:
-            yield b"".join(map(self.known.__getitem__, words))
+        split = [self.words(text) for text in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The token strings of encoded ids, joined by spaces."""
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows of about ``STRETCH_BYTES`` of text, so that little is in memory at once."""
+    sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ends = np.flatnonzero(np.diff(sizes // STRETCH_BYTES, append=-1)) + 1
+    start = 0
+    for end in ends.tolist():
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per document: ``doc_id, tokens, decoded``.
 
@@ -163,14 +164,18 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     with open(tokenizer_path, "rb") as file:
         description = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("tokens binary, decoded string")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordBpe(description.value)
-        for texts in batches:
-            tokens = list(tokenizer.encode_all(texts))
-            yield pd.DataFrame({"tokens": tokens, "decoded": [tokenizer.decode(t) for t in tokens]})
-
-    return docs.select("doc_id", encoded(plain(F.col("text"))).alias("e")).select("doc_id", "e.tokens", "e.decoded")
+        for batch in batches:
+            for rows in stretches(batch):
+                tokens = tokenizer.encode_all(rows.column("text").to_pylist())
+                decoded = pa.array([tokenizer.decode(t) for t in tokens], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(tokens, pa.binary()), decoded], ["doc_id", "tokens", "decoded"]
+                )
+
+    schema = docs.select("doc_id").schema.add("tokens", "binary").add("decoded", "string")
+    return docs.select("doc_id", plain(F.col("text")).alias("text")).mapInArrow(encoded, schema)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
