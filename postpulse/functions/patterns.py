@@ -10,6 +10,7 @@ from __future__ import annotations
 
 # A word character: any Unicode letter, any Unicode digit, or '_'.
 WORD_CHAR = r"[\p{L}\p{N}_]"
+OTHER_CHAR = r"[^\p{L}\p{N}_]"
 
 # Names after '/u/' and '/r/'; group 1 is the longest run of word characters.
 USER_PATTERN = r"/u/(" + WORD_CHAR + r"+)"

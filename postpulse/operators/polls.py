@@ -230,6 +230,21 @@ def prefix_max(
     )
 
 
+def prefix_sum(df: DataFrame, time_col: str, value_col: str, key: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``total``: per ``key``, the sum of ``value_col`` over all rows up to this one's time.
+
+    As in :func:`prefix_max`, each time bucket is summed on its own and earlier
+    buckets come in as one row each.
+    """
+    with_b = df.withColumn(_BUCKET, time_bucket(F.col(time_col), bucket_seconds))
+    so_far = Window.partitionBy(key, _BUCKET).orderBy(time_col)
+    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = with_b.groupBy(key, _BUCKET).agg(F.sum(value_col).alias("_bucket_sum"))
+    carried = per_bucket.select(key, _BUCKET, F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_carry"))
+    joined = with_b.withColumn("_within", F.sum(value_col).over(so_far)).join(carried, [key, _BUCKET])
+    return joined.select(*df.columns, (F.col("_within") + F.col("_carry")).alias("total"))
+
+
 def poll_marks(
     assigned: DataFrame,
     date_col: str = "created_date",

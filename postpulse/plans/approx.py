@@ -1,7 +1,8 @@
 """Approximate reports for very large raw stores.
 
 Distinct counts use mergeable HyperLogLog sketches: each task builds a few
-KB of sketch per group instead of shuffling every distinct value.
+KB of sketch per group instead of shuffling every distinct value.  The most
+frequent words come from mergeable sketches too.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
-from postpulse.operators.words import term_frequencies
+from postpulse.operators.words import remove_stop_words
 from postpulse.sources import tables
 
 GLOBAL_LG_K = 16
+TRACKED_WORDS = 50_000
+MERGE_GROUPS = 64
 
 
 def approx_global_distinct_entities(spark: SparkSession, tables_dir: str, lg_k: int = GLOBAL_LG_K) -> DataFrame:
@@ -28,13 +31,22 @@ def approx_global_distinct_entities(spark: SparkSession, tables_dir: str, lg_k:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent non-stop-word terms over the raw store.
+    """The ``k`` most frequent non-stop-word terms over the raw store."""
+    words = tables.raw_posts(spark, tables_dir).select(F.explode(T.word_tokens("text")).alias("word"))
+    return heavy_hitters(remove_stop_words(words, tables.stop_words(spark, tables_dir)), k)
 
-    Word counts aggregate partially on every task before the shuffle, so the
-    exact count is already bounded by the vocabulary, not the text; the
-    estimate returned is that exact count.
+
+def heavy_hitters(words: DataFrame, k: int, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """The ``k`` most frequent values of ``word`` with their estimated ``frequency``.
+
+    Each task keeps a sketch of at most ``tracked`` words, so what is shuffled does
+    not grow with the vocabulary.  Sketches are merged in groups and then into one.
+    A count is off by at most about 5 / ``tracked`` of all words, and exact as long
+    as fewer different words occur.  No words give no rows.
     """
-    raw = tables.raw_posts(spark, tables_dir)
-    counts = term_frequencies(raw, "text", tables.stop_words(spark, tables_dir))
-    top = counts.orderBy(F.col("frequency").desc(), F.col("word").asc()).limit(k)
-    return top.select("word", F.col("frequency").cast("double").alias("frequency"))
+    group = F.spark_partition_id() % MERGE_GROUPS
+    parts = words.groupBy(group.alias("part")).agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+    # Grouping by a constant gives no row, instead of an error, where there is no sketch.
+    merged = parts.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
+    return top.select(F.col("item").alias("word"), F.col("count").cast("double").alias("frequency"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.functions.patterns import INITIAL_MARK
-from postpulse.operators.metrics import aggregate_metrics, joined_text, metrics_features
+from postpulse.operators.metrics import aggregate_metrics, joined_text, metrics_features, text_chunks
 from postpulse.operators.polls import KEPT, LATE, TIE, assign_polls, poll_marks, replay_mark
 from postpulse.plans import sqlparts as q
 from postpulse.plans.rawstore import after_mark
@@ -75,6 +75,11 @@ def batch_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined_text(seen_posts(spark, tables_dir), ["poll_id"], ["landed_at", "write_id", "created_utc"])
 
 
+def poll_text_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text of :func:`batch_text` in rows of bounded size, so that a poll over a long backlog fits too."""
+    return text_chunks(seen_posts(spark, tables_dir), "poll_id", ["landed_at", "write_id", "created_utc"])
+
+
 def seen_features(spark: SparkSession, tables_dir: str, keywords=None) -> DataFrame:
     """Metrics inputs of every raw row a poll sees, extracted before the rows move.
 
@@ -290,6 +295,14 @@ SELECT poll_id, string_agg(coalesce(text, ''), ' '
 FROM a WHERE poll_id IS NOT NULL GROUP BY poll_id
 """
 
+POLL_TEXT_CHUNKS_SQL = "WITH" + q.ASSIGNED + """
+, t AS (SELECT poll_id, coalesce(text, '') AS text, row_number() OVER w AS n,
+               coalesce(sum(length(coalesce(text, '')) + 1) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+        FROM a WHERE poll_id IS NOT NULL
+        WINDOW w AS (PARTITION BY poll_id ORDER BY landed_at, write_id, created_utc NULLS FIRST, coalesce(text, '')))
+SELECT poll_id, (start // 1000000)::BIGINT AS chunk, string_agg(text, ' ' ORDER BY n) AS text FROM t GROUP BY ALL
+"""
+
 POLL_METRICS_SQL = "WITH" + q.ASSIGNED + ", s AS (SELECT * FROM a WHERE poll_id IS NOT NULL)," + q.entity_counts("s", "poll_id") + f"""
 , base AS (SELECT poll_id, count(*)::BIGINT AS posts, {q.keyword_sums('text')} FROM s GROUP BY poll_id)
 SELECT base.poll_id, posts, coalesce(ue.n, 0)::BIGINT AS mentioned_users, coalesce(ce.n, 0)::BIGINT AS referenced_posts,

@@ -104,3 +104,18 @@ def test_one_poll_a_second_needs_no_shuffle_of_the_rows(spark):
     times = [(i, ts(i)) for i in range(3000)]
     got = {r["i"]: r["poll_id"] for r in assigned.collect()}
     assert [got[i] for i in range(400)] == brute_force_assign([ts(i * 7.3) for i in range(400)], times)
+
+
+def test_text_chunks_join_to_the_whole_text(spark):
+    """Made-up posts of two polls, spread over tasks: chunks are bounded and together are the joined text."""
+    from postpulse.operators.metrics import joined_text, text_chunks
+
+    rows = [(i % 2, i // 3, f"post {i} " + "x" * (i % 13)) for i in range(200)] + [(0, 5, None), (None, 1, "y"), (0, 7, "z" * 90)]
+    posts = spark.createDataFrame(rows, "poll_id bigint, n int, text string").repartition(7)
+    whole = {r.poll_id: r.post_text for r in joined_text(posts.selectExpr("*", "coalesce(text, '') as t"), ["poll_id"], ["n", "t"]).collect()}
+    chunks = text_chunks(posts, "poll_id", ["n"], size=40).orderBy("chunk").collect()
+    for poll_id, text in whole.items():
+        if poll_id is not None:
+            parts = [c.text for c in chunks if c.poll_id == poll_id]
+            assert " ".join(parts) == text and len(parts) > 10
+            assert all(len(p) <= 40 + 90 for p in parts)
