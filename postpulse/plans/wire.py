@@ -20,6 +20,7 @@ from postpulse.sources.schemas import RAW_POSTS
 
 # The columns of an accepted line; the store also holds those of a raw post.
 INGESTED_SCHEMA = "line_id bigint, title string, text string, created_utc bigint, created_date string"
+LATE_IDS = 1_000_000
 QUARANTINE_SCHEMA = "line_id bigint, conn_id bigint, received_at timestamp, value string, reason string"
 
 
@@ -68,19 +69,23 @@ def read_ingested(spark: SparkSession, store_dir: str, part: str, schema: str) -
     return spark.read.schema(schema).parquet(f"{store_dir}/runs/run-*/{part}")
 
 
-def run_wire_ingest(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+def run_wire_ingest(spark: SparkSession, lines: DataFrame, store_dir: str, late_ids: int = LATE_IDS) -> DataFrame:
     """Decode new lines and append accepted posts and rejects under ``store_dir``.
 
     Each run publishes one folder ``runs/run-N`` holding the decoded lines,
     the accepted posts (``raw``, the raw post store) and the rejected lines
-    with a reason (``quarantine``).  ``line_id`` is receipt order, so a run
-    only takes lines after the highest id already decoded -- a filter that
-    reaches the scan -- and a rerun appends nothing twice.  Returns the raw
-    post store.
+    with a reason (``quarantine``).  ``line_id`` is receipt order, but several
+    receivers may deliver a little out of turn.  So a run takes the lines not
+    decoded yet whose id is at most ``late_ids`` below the highest decoded one.
+    Both sides of that comparison skip older lines in the scan, and a rerun
+    appends nothing twice.  Returns the raw post store.
     """
     decoded_so_far = read_ingested(spark, store_dir, "decoded", DECODED_SCHEMA)
     last = decoded_so_far.agg(F.max("line_id").alias("m")).first()["m"]
-    fresh = lines if last is None else lines.where(F.col("line_id") > F.lit(last))
+    fresh = lines
+    if last is not None:
+        recent = F.col("line_id") > F.lit(last - late_ids)
+        fresh = lines.where(recent).join(decoded_so_far.where(recent).select("line_id"), "line_id", "left_anti").select(*lines.columns)
 
     def write(tmp: str) -> None:
         decode_lines(fresh).where(F.col("status") != BLANK).write.parquet(f"{tmp}/decoded")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from support import rows_of_spark
 
 from postpulse.plans import dashboard, feed, polling, rawstore, wire
 from postpulse.sources import keyed, tables
@@ -57,6 +58,39 @@ def test_wire_ingest_rerun_appends_nothing(spark, tables_dir, scratch):
     assert once == again > 0
 
 
+def test_wire_ingest_takes_lines_that_come_out_of_turn(spark, tables_dir, scratch):
+    """Every third line is delivered after lines with higher ids; only those far behind are left out."""
+    lines = tables.wire_lines(spark, tables_dir)
+    late = F.col("line_id") % 3 == 0
+    wire.run_wire_ingest(spark, lines.where(~late), f"{scratch}/split")
+    taken = wire.run_wire_ingest(spark, lines, f"{scratch}/split")
+    whole = wire.run_wire_ingest(spark, lines, f"{scratch}/whole")
+    assert rows_of_spark(taken) == rows_of_spark(whole)
+    wire.run_wire_ingest(spark, lines.where(~late), f"{scratch}/near")
+    near = wire.run_wire_ingest(spark, lines, f"{scratch}/near", late_ids=100)
+    highest = lines.where(~late).agg(F.max("line_id")).first()[0]
+    assert rows_of_spark(near) == rows_of_spark(whole.where(~late | (F.col("line_id") > highest - 100)))
+
+
+def rows_scanned(df) -> int:
+    """Rows that the scan of a query hands on, after skipping parts of files by their statistics."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_a_late_mark_skips_old_posts(spark, tables_dir, scratch):
+    raw = tables.raw_posts(spark, tables_dir)
+    raw.repartition(8).write.parquet(f"{scratch}/appends")
+    compacted = rawstore.compact(spark, f"{scratch}/appends", f"{scratch}/compacted", files=8)
+    mark = raw.approxQuantile("created_utc", [0.95], 0.001)[0]
+    mark = spark.range(1).select(rawstore.utc_date_string(F.lit(int(mark)))).first()[0]
+    found, want = rawstore.after_mark(compacted, mark), rawstore.after_mark(raw, mark)
+    assert rows_of_spark(found) == rows_of_spark(want)
+    scattered = rawstore.after_mark(spark.read.parquet(f"{scratch}/appends"), mark)
+    assert 0 < rows_scanned(found) <= raw.count() / 4 < rows_scanned(scattered)
+
+
 def test_metrics_etl_resumes_from_stored_mark(spark, tables_dir, scratch):
     raw, polls = tables.raw_posts(spark, tables_dir), tables.poll_times(spark, tables_dir)
     cut = polls.orderBy("polled_at", "poll_id").collect()[len(polls.collect()) // 2]["polled_at"]
