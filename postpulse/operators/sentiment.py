@@ -25,6 +25,9 @@ MAX_WORDS = 1_000
 MAX_SCORE = 20
 # Words that a text is taken to hold besides its own, half of each kind: one word alone proves little.
 PRIOR_WORDS = 2
+# The same per word of a text that may be many posts joined: the few leaning words that
+# neutral posts hold add up there, and must not outweigh the rest.
+PRIOR_PER_WORD = 1 / 3
 
 
 def leaning_tokens(text) -> Column:
@@ -40,6 +43,7 @@ class SentimentModel:
     negative_words: tuple[str, ...]
     negative_to: int = -1
     positive_from: int = 1
+    prior_per_word: float = PRIOR_PER_WORD
 
     def score(self, text) -> Column:
         """Positive minus negative words as a share of both, in whole steps from ``-MAX_SCORE`` to ``MAX_SCORE``."""
@@ -49,7 +53,8 @@ class SentimentModel:
             return F.size(F.filter(tokens, lambda w: w.isin(*words))) if words else F.lit(0)
 
         positive, negative = held(self.positive_words), held(self.negative_words)
-        return F.round(MAX_SCORE * (positive - negative) / (positive + negative + PRIOR_WORDS)).cast("int")
+        weight = positive + negative + PRIOR_WORDS + F.size(tokens) * self.prior_per_word
+        return F.round(MAX_SCORE * (positive - negative) / weight).cast("int")
 
     def label(self, text) -> Column:
         """``positive``, ``negative`` or ``neutral``; null text is empty."""
@@ -88,15 +93,16 @@ def best_cutoffs(counts: dict[tuple[int, str], int]) -> tuple[int, int]:
     return max(pairs, key=lambda pair: (right(*pair), -abs(pair[0] + 1) - abs(pair[1] - 1)))
 
 
-def train_sentiment(labelled: DataFrame) -> SentimentModel:
+def train_sentiment(labelled: DataFrame, prior_per_word: float = PRIOR_PER_WORD) -> SentimentModel:
     """Learn from rows of ``text`` and ``sentiment``; other sentiments than the three known are ignored.
 
     At most ``MAX_WORDS`` leaning words, the clearest ones, reach the driver.
-    Without labels every text is neutral.
+    Without labels every text is neutral.  For single posts only, a
+    ``prior_per_word`` of 0 gets slightly more labels right.
     """
     known = labelled.where(F.col("sentiment").isin(*SENTIMENT_LABELS))
     words = leaning_words(known).orderBy(F.abs("lean").desc(), "word").limit(MAX_WORDS).collect()
-    model = SentimentModel(tuple(w.word for w in words if w.lean > 0), tuple(w.word for w in words if w.lean < 0))
+    model = SentimentModel(tuple(w.word for w in words if w.lean > 0), tuple(w.word for w in words if w.lean < 0), prior_per_word=prior_per_word)
     scored = known.groupBy(model.score("text").alias("score"), "sentiment").count()
     counts = {(r.score, r.sentiment): r["count"] for r in scored.collect()}
-    return SentimentModel(model.positive_words, model.negative_words, *best_cutoffs(counts))
+    return SentimentModel(model.positive_words, model.negative_words, *best_cutoffs(counts), prior_per_word)
