@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from support import rows_of_spark
@@ -122,6 +123,24 @@ def test_compaction_keeps_rows(spark, tables_dir, scratch):
     )
 
 
+def test_each_write_is_one_file_without_a_folder_of_its_own(spark, scratch):
+    """Posts made up for the test: 9,000 small writes, one of 25,000 rows and one without an id."""
+    ids = F.when(F.col("id") < 9000, F.col("id")).when(F.col("id") < 34_000, 9000)
+    text = F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é "), (F.col("id") % 50).cast("int")))
+    raw = spark.range(34_005).select(
+        F.lit("t").alias("title"), F.col("id").alias("created_utc"), text.alias("text"), F.lit(None).cast("string").alias("created_date"),
+        F.timestamp_seconds(F.col("id") / 7).alias("landed_at"), ids.alias("write_id"),
+    )
+    rawstore.write_per_write_id(raw.repartition(5), f"{scratch}/appends")
+    # A file that a failed task left behind belongs to no write.
+    raw.limit(3).write.parquet(f"{scratch}/appends/_writes/left")
+    found = rawstore.read_raw_store(spark, f"{scratch}/appends")
+    assert found.dtypes == raw.dtypes
+    assert found.exceptAll(raw).isEmpty() and raw.exceptAll(found).isEmpty()
+    folders = [f for f in Path(f"{scratch}/appends/_writes").iterdir() if f.name != "left"]
+    assert sum(len(list(f.iterdir())) for f in folders) == 9002 and len(folders) < 20
+
+
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     """Deliveries made up for the test: one key touches one bucket of 64, and a replay changes no row."""
     def merge(rows):
