@@ -18,6 +18,16 @@ WORD_PLACES = 1 << 13
 STEPS = 15
 # Added to each weight: a post of words that all posts have still needs a direction.
 LEAST_WEIGHT = 0.01
+# Each step holds the vectors of a task in memory, 12 bytes a word.
+WORDS_PER_TASK = 10_000_000
+
+
+def in_even_parts(posts: DataFrame) -> DataFrame:
+    """``posts`` dealt out so that a task holds about ``WORDS_PER_TASK`` words at most; few words stay as they lie."""
+    words = posts.agg(F.sum(F.size("words"))).first()[0] or 0
+    if words <= WORDS_PER_TASK:
+        return posts
+    return posts.repartition(max(words // WORDS_PER_TASK + 1, posts.sparkSession.sparkContext.defaultParallelism))
 
 
 def with_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -30,12 +40,13 @@ def with_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     worded = posts.where("size(words) > 0")
     if worded.isEmpty():
         return wordless
-    counted = HashingTF(numFeatures=WORD_PLACES, binary=True, inputCol="words", outputCol="held").transform(worded)
+    hashing = HashingTF(numFeatures=WORD_PLACES, binary=True, inputCol="words", outputCol="held")
+    counted = hashing.transform(worded)
     rarity = IDF(inputCol="held").fit(counted).idf.toArray()
     weights = ElementwiseProduct(scalingVec=Vectors.dense(rarity + LEAST_WEIGHT), inputCol="held", outputCol="features")
-    vectors = weights.transform(counted)
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=STEPS, seed=1, predictionCol="topic").fit(vectors.select("features"))
-    return model.transform(vectors).select(*posts.columns, "topic").unionByName(wordless)
+    learned = weights.transform(hashing.transform(in_even_parts(worded.select("words"))))
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=STEPS, seed=1, predictionCol="topic").fit(learned.select("features"))
+    return model.transform(weights.transform(counted)).select(*posts.columns, "topic").unionByName(wordless)
 
 
 def typical_words(posts: DataFrame, k: int = 10) -> DataFrame:

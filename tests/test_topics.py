@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from postpulse.operators import topics as operator
 from postpulse.plans import topics
 from postpulse.session import new_workspace
 from postpulse.sources import tables
@@ -43,6 +44,17 @@ def test_latest_body_counts_and_wordless_posts_have_no_topic(spark):
         assert topics.run_topic_trends(spark, none, stop, new_workspace(spark, "topics")).where("topic is not null").count() == 0
 
 
+def test_no_task_holds_more_than_its_share_of_words(spark, monkeypatch):
+    """Posts made up for the test, all in one partition: 2,000 of 1 to 20 words."""
+    monkeypatch.setattr(operator, "WORDS_PER_TASK", 500)
+    words = F.transform(F.sequence(F.lit(1), (F.col("id") % 20 + 1).cast("int")), lambda i: F.concat(F.lit("w"), i))
+    posts = spark.range(0, 2000, 1, 1).select(F.col("id").alias("post_id"), words.alias("words"))
+    parts = operator.in_even_parts(posts).groupBy(F.spark_partition_id()).agg(F.sum(F.size("words")).alias("n"), F.count("*").alias("posts"))
+    largest, kept = parts.agg(F.max("n"), F.sum("posts")).first()
+    assert largest < 1000 and kept == 2000
+    assert operator.with_topics(posts).where("topic is not null").count() == 2000
+
+
 def test_every_post_of_the_feed_once(spark, tables_dir):
     found = topics.topic_trends(spark, tables_dir)
     ids = tables.feed_posts(spark, tables_dir).select("post_id").distinct()
