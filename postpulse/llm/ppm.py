@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ END = b"\n"
 PADDING = END * ORDER
 WORD = np.uint64(1 << 63)  # word keys have the sign bit, byte strings never do
 
+# Words up to this many bytes are hashed all at once, by sums of byte values times powers
+# of an odd number.  Longer ones can be built to have equal sums.
+SUMMED_BYTES = 64
+BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+POWER = 0xD6E8FEB86659FD93
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2 to the 64th."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
 
 def tokens_of(text: bytes) -> list[bytes]:
     """Lower-case words of a text, then one end, which is the empty word."""
@@ -47,8 +61,8 @@ class Stretch:
         # Words are joined by single spaces, and the end is a line break.
         plain = [b" ".join(words[:-1]) + END for words in tokens]
         self.token_counts = np.array([len(words) for words in tokens])
-        self._tokens, self._hashes = tokens, hashes
         data = np.frombuffer(PADDING + PADDING.join(plain), np.uint8)
+        self._data, self._hashes = data, hashes
         self.sizes = np.array([len(p) for p in plain])
         firsts = np.cumsum(self.sizes + ORDER) - self.sizes - ORDER
         places = np.arange(self.sizes.sum()) + np.repeat(firsts - (np.cumsum(self.sizes) - self.sizes), self.sizes)
@@ -60,8 +74,20 @@ class Stretch:
 
     def words(self) -> np.ndarray:
         """Keys of all tokens."""
-        keys = (self._hashes[w] for words in self._tokens for w in words)
-        return np.fromiter(keys, np.uint64, self.token_counts.sum()) | WORD
+        data = self._data
+        apart = (data == ord(" ")) | (data == ord(END))
+        edges = np.flatnonzero(apart[1:] != apart[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.cumsum(BYTE_VALUES[data] * powers(POWER, len(data)))
+        # The inverse power moves each word to the same place.
+        hashed = (sums[ends - 1] - sums[starts - 1]) * powers(pow(POWER, -1, 1 << 64), len(data))[starts]
+        for i in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
+            hashed[i] = self._hashes[data[starts[i]:ends[i]].tobytes()]
+        keys = np.full(self.token_counts.sum(), self._hashes[b""], np.uint64)
+        is_word = np.ones(len(keys), bool)
+        is_word[np.cumsum(self.token_counts) - 1] = False
+        keys[is_word] = hashed
+        return keys | WORD
 
 
 def stretches(texts: Iterable[pa.Scalar], hashes: WordHashes) -> Iterator[tuple[int, Stretch]]:
@@ -186,23 +212,29 @@ def _valuer(pairs):
 
 
 class Lookup:
-    """Values by key through a table of slots; keys that share a slot are searched for."""
+    """Values by key through a table of slots; keys whose slot another key took have a smaller table.
+
+    A key may repeat with the same value.  A missing key has the value zero.
+    """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
+    def __init__(self, keys: np.ndarray, values: np.ndarray, factor: int = 0x9E3779B97F4A7C15):
+        self.keys, self.values, self.factor = keys, values, np.uint64(factor)
         self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
         self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
-        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+        slots = self._slot(keys)
+        self.slots[slots] = np.arange(len(keys))
+        left = np.flatnonzero(keys[self.slots[slots]] != keys)
+        # Another factor parts keys that met in a slot.
+        self.others = Lookup(keys[left], values[left], factor * 0xD6E8FEB86659FD93 % (1 << 64)) if len(left) else None
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        return (keys * self.factor) >> self.shift
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
         place = self.slots[self._slot(wanted)]
         found = self.values[place]
         others = np.flatnonzero(self.keys[place] != wanted)
-        found[others] = _at(self.keys, self.values, wanted[others])
+        found[others] = self.others(wanted[others]) if self.others else 0
         return found
 
 
